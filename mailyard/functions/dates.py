@@ -85,3 +85,13 @@ def utc_date(date_h: Column) -> Column:
     )
     ok = date_h.rlike(DATE_PATTERN) & (month > 0) & year.between(1, 9999)
     return F.when(ok, stamp)
+
+
+def utc_wall(ts: Column) -> Column:
+    """A zoned ``TIMESTAMP`` as its UTC wall time, whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def epoch_seconds(ntz: Column) -> Column:
+    """Whole seconds since the epoch of a UTC ``TIMESTAMP_NTZ``."""
+    return F.timestamp_diff("SECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ntz)

@@ -83,10 +83,16 @@ def _winners(pairs: Column) -> Column:
         ),
     )
     ordered = F.array_sort(ranked)
-    return F.filter(
+    # Each element beside its predecessor's address (NULL for the first);
+    # the sorted array is passed as an argument, never captured by a
+    # lambda, so it is built once per row rather than once per element.
+    previous = F.concat(F.array(F.lit(None).cast("string")), F.transform(ordered, lambda p: p["address"]))
+    kept = F.zip_with(
         ordered,
-        lambda p, i: (i == 0) | (F.get(ordered, i - 1)["address"] != p["address"]),
+        previous,
+        lambda p, q: F.when(p.isNotNull() & (q.isNull() | (q != p["address"])), p),
     )
+    return F.filter(kept, lambda p: p.isNotNull())
 
 
 def message_users(emails: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:

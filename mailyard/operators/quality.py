@@ -143,3 +143,40 @@ def header_quality_report(files: DataFrame) -> DataFrame:
     return counts.unpivot([], DEFECTS, "defect", "files").select(
         "defect", F.col("files").cast("long")
     )
+
+
+def archive_tree_consistency(tree_emails: DataFrame, archive_emails: DataFrame, archive_rejects: DataFrame) -> DataFrame:
+    """Per mailbox: emails from the tree and from archives, shared keys, rejects.
+
+    The mailbox is the first segment of ``source_folder``. Every count is a
+    partial aggregation per mailbox, then one outer join of small per-mailbox
+    rows; shared keys are de-duplicated on (mailbox, key) before counting so
+    a large mailbox never lands whole in one task.
+    """
+
+    def mailbox(c: str):
+        return F.substring_index(F.col(c), "/", 1).alias("mailbox")
+
+    def counts(df: DataFrame, folder: str, name: str) -> DataFrame:
+        return df.groupBy(mailbox(folder)).agg(F.count("*").alias(name))
+
+    def keys(df: DataFrame) -> DataFrame:
+        return df.where(F.col("message_id").isNotNull()).select(mailbox("source_folder"), "message_id").distinct()
+
+    shared = (
+        keys(tree_emails)
+        .join(keys(archive_emails), ["mailbox", "message_id"])
+        .groupBy("mailbox")
+        .agg(F.count("*").alias("shared_ids"))
+    )
+    result = (
+        counts(tree_emails, "source_folder", "tree_emails")
+        .join(counts(archive_emails, "source_folder", "archive_emails"), "mailbox", "full")
+        .join(shared, "mailbox", "left")
+        .join(counts(archive_rejects, "path", "archive_rejects"), "mailbox", "full")
+    )
+    return result.select(
+        "mailbox",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("tree_emails", "archive_emails", "shared_ids", "archive_rejects")],
+    )

@@ -1,5 +1,8 @@
 """The ingest plan shared by every job: tree → message files → parse.
 
+Archive deliveries take the same parse after their members are expanded;
+an archive that does not read to its end becomes one reject named after it.
+
 ``Ingest`` derives each stage lazily from the raw tables and keeps it, so a
 job that needs emails and users parses the tree once in its plan. Spark
 reuses the one shuffle of the scan (``ReusedExchange``) across branches.
@@ -10,14 +13,20 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailyard.operators import directory as U
 from mailyard.operators import messages as M
 from mailyard.schemas import DEFAULT_DOMAIN
+from mailyard.sources import archives as A
 from mailyard.sources import mailbox as S
 from mailyard.tables import MailTables
 
 
+# Reject reason of an archive that does not read to its end.
+CORRUPT_ARCHIVE = "corrupt_archive"
+
+
 class Ingest:
     """Lazily derived stages of one delivery's mailbox tree."""
 
@@ -55,3 +64,37 @@ class Ingest:
     @cached_property
     def users(self) -> DataFrame:
         return U.users_table(self.landing_users)
+
+    @cached_property
+    def archive_members(self) -> DataFrame:
+        """Message files of readable archives, plus one row per unreadable one."""
+        return A.archive_members(self.tables.mail_archives)
+
+    @cached_property
+    def archive_files(self) -> DataFrame:
+        """``path, content`` of every message file of a readable archive."""
+        return self.archive_members.where("readable").select("path", "content")
+
+    @cached_property
+    def archive_parsed(self) -> DataFrame:
+        return M.parsed_messages(self.archive_files)
+
+    @cached_property
+    def archive_emails(self) -> DataFrame:
+        return M.accepted(self.archive_parsed)
+
+    @cached_property
+    def corrupt_archives(self) -> DataFrame:
+        """``path, reason`` rows naming each archive that cannot be read."""
+        return self.archive_members.where(~F.col("readable")).select(
+            F.col("archive_name").alias("path"), F.lit(CORRUPT_ARCHIVE).alias("reason")
+        )
+
+    @cached_property
+    def archive_rejects(self) -> DataFrame:
+        """Rejected archive members and unreadable archives, as ``path, reason``."""
+        return M.rejects(self.archive_parsed).unionByName(self.corrupt_archives)
+
+    @cached_property
+    def archive_landing_users(self) -> DataFrame:
+        return U.message_users(self.archive_emails, self.domain)

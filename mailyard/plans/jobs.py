@@ -9,17 +9,26 @@ checkpoint folder, in a fresh folder per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from mailyard.operators import directory as U
+from mailyard.operators import edges as E
+from mailyard.operators import graph as G
+from mailyard.operators import legacy as L
 from mailyard.operators import messages as M
 from mailyard.operators import quality as Q
 from mailyard.operators import reports as R
+from mailyard.operators import roster as O
+from mailyard.operators import sketches as K
+from mailyard.operators import terms as X
+from mailyard.operators import threads as T
 from mailyard.plans.ingest import Ingest
 from mailyard.plans.warehouse import Warehouse
 from mailyard.schemas import DEFAULT_DOMAIN
 from mailyard.session import materialize, run_dir
-
+from mailyard.sources import archives as A
+from mailyard.sources import interchange as C
+from mailyard.tables import MailTables
 
 
 # --- scanning and parsing -------------------------------------------------
@@ -233,3 +242,392 @@ def header_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.header_quality_report(Ingest(spark, root).files)
 
 
+
+
+# --- edges, threads and text ----------------------------------------------
+
+
+def recipient_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The sender-to-recipient edge table, written for network analysis."""
+    work = run_dir(spark, "recipient_edges")
+    return materialize(E.recipient_edges(Ingest(spark, root).emails), f"{work}/edges")
+
+
+def _edges(spark: SparkSession, root: str) -> DataFrame:
+    return E.recipient_edges(Ingest(spark, root).emails)
+
+
+def correspondent_degrees(spark: SparkSession, root: str) -> DataFrame:
+    return E.correspondent_degrees(_edges(spark, root))
+
+
+def mutual_correspondents(spark: SparkSession, root: str) -> DataFrame:
+    return E.mutual_correspondents(_edges(spark, root))
+
+
+def top_recipients(spark: SparkSession, root: str) -> DataFrame:
+    return E.top_recipients(_edges(spark, root), 100)
+
+
+def recipient_count_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return E.recipient_count_distribution(Ingest(spark, root).emails)
+
+
+def first_contact_month(spark: SparkSession, root: str) -> DataFrame:
+    return E.first_contact_month(_edges(spark, root))
+
+
+def monthly_sender_activity(spark: SparkSession, root: str) -> DataFrame:
+    return E.monthly_sender_activity(Ingest(spark, root).emails)
+
+
+def subject_threads(spark: SparkSession, root: str) -> DataFrame:
+    return T.subject_threads(Ingest(spark, root).emails)
+
+
+def reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    return T.reply_latency(Ingest(spark, root).emails)
+
+
+def quoted_messages(spark: SparkSession, root: str) -> DataFrame:
+    return T.quoted_messages(Ingest(spark, root).emails)
+
+
+def dedupe_mailbox_copies(spark: SparkSession, root: str) -> DataFrame:
+    return T.dedupe_mailbox_copies(Ingest(spark, root).emails)
+
+
+def body_term_counts(spark: SparkSession, root: str) -> DataFrame:
+    return X.body_term_counts(Ingest(spark, root).emails)
+
+
+def near_duplicate_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return X.near_duplicate_bodies(T.dedupe_mailbox_copies(Ingest(spark, root).emails))
+
+
+# --- estimates --------------------------------------------------------------
+
+
+def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_distinct_addresses(Ingest(spark, root).landing_users)
+
+
+def approx_distinct_correspondents(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_distinct_correspondents(_edges(spark, root))
+
+
+def approx_top_senders(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_top_senders(Ingest(spark, root).emails)
+
+
+def approx_message_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_message_size_quantiles(Ingest(spark, root).message_files)
+
+
+# --- graphs ---------------------------------------------------------------
+
+
+def pagerank_correspondents(spark: SparkSession, root: str) -> DataFrame:
+    return G.pagerank(_edges(spark, root))
+
+
+def connected_correspondents(spark: SparkSession, root: str) -> DataFrame:
+    return G.connected_components(_edges(spark, root))
+
+
+def shortest_hops(spark: SparkSession, root: str) -> DataFrame:
+    ing = Ingest(spark, root)
+    top = R.top_senders(ing.emails, 1).first()
+    return G.shortest_hops(E.recipient_edges(ing.emails), top.sender if top else None)
+
+
+def label_propagation_communities(spark: SparkSession, root: str) -> DataFrame:
+    return G.label_propagation(_edges(spark, root), 10)
+
+
+def triangle_counts(spark: SparkSession, root: str) -> DataFrame:
+    return G.triangle_counts(_edges(spark, root))
+
+
+# --- roster and mailing lists -----------------------------------------------
+
+
+def sender_department_asof(spark: SparkSession, root: str) -> DataFrame:
+    ing = Ingest(spark, root)
+    return O.sender_department_asof(ing.emails, ing.tables.staff_roster)
+
+
+def staff_without_mail(spark: SparkSession, root: str) -> DataFrame:
+    ing = Ingest(spark, root)
+    return O.staff_without_mail(ing.tables.staff_roster, ing.users)
+
+
+def unknown_internal_addresses(spark: SparkSession, root: str) -> DataFrame:
+    ing = Ingest(spark, root)
+    return O.unknown_internal_addresses(ing.landing_users, ing.tables.staff_roster, ing.tables.mailing_lists)
+
+
+def users_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Directory split by department; the split directory is written partitioned."""
+    ing = Ingest(spark, root)
+    work = run_dir(spark, "users_by_department")
+    grouped = O.department_groups(ing.users, ing.tables.staff_roster)
+    grouped.write.partitionBy("department").parquet(f"{work}/directory")
+    return O.users_by_department(spark.read.parquet(f"{work}/directory"))
+
+
+def employee_estimate_without_lists(spark: SparkSession, root: str) -> DataFrame:
+    ing = Ingest(spark, root)
+    return O.employee_estimate_without_lists(ing.users, ing.tables.mailing_lists)
+
+
+def mailing_list_closure(spark: SparkSession, root: str) -> DataFrame:
+    return O.mailing_list_closure(MailTables(spark, root).mailing_lists)
+
+
+def expand_mailing_lists(spark: SparkSession, root: str) -> DataFrame:
+    ing = Ingest(spark, root)
+    return O.expand_mailing_lists(E.recipient_edges(ing.emails), ing.tables.mailing_lists)
+
+
+# --- archive deliveries ------------------------------------------------------
+
+
+def scan_archive(spark: SparkSession, root: str) -> DataFrame:
+    return A.scan_archive(MailTables(spark, root).mail_archives)
+
+
+def archive_integrity(spark: SparkSession, root: str) -> DataFrame:
+    return A.archive_integrity(MailTables(spark, root).mail_archives)
+
+
+def _land(spark: SparkSession, job: str, emails: DataFrame, users: DataFrame, rejects: DataFrame) -> dict:
+    """Write one ingest's landing emails, users and rejects to a fresh folder."""
+    work = run_dir(spark, job)
+    out = {"emails": emails, "users": users, "rejects": rejects}
+    return {name: materialize(df, f"{work}/{name}") for name, df in out.items()}
+
+
+def ingest_mail_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Expand and parse archive deliveries; landing tables are written alongside.
+
+    The expanded members are written once, so the parse, the rejects and the
+    landing users all read them instead of decompressing every archive again.
+    """
+    ing = Ingest(spark, root)
+    work = run_dir(spark, "ingest_mail_archives")
+    ing.archive_members = materialize(ing.archive_members, f"{work}/members")
+    parsed = materialize(ing.archive_parsed, f"{work}/parsed")
+    emails = M.accepted(parsed)
+    rejects = M.rejects(parsed).unionByName(ing.corrupt_archives)
+    landed = _land(spark, "ingest_mail_archives", emails, U.message_users(emails), rejects)
+    return landed["emails"]
+
+
+class ControlTotalError(RuntimeError):
+    """Message files were lost or doubled between listing and landing."""
+
+
+def ingest_mailbox_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the tree into landing emails, users and rejects, with a control total.
+
+    Raises :class:`ControlTotalError` when message files differ from
+    emails plus rejects.
+    """
+    ing = Ingest(spark, root)
+    work = run_dir(spark, "ingest_mailbox_tree")
+    parsed = materialize(ing.parsed, f"{work}/parsed")
+    emails = M.accepted(parsed)
+    landed = _land(spark, "ingest_mailbox_tree", emails, U.message_users(emails), M.rejects(parsed))
+    totals = parsed.agg(
+        F.count("*").alias("files"),
+        F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("accepted"),
+    ).first()
+    written = landed["emails"].count() + landed["rejects"].count()
+    if totals.files != written:
+        raise ControlTotalError(f"{totals.files} message files but {written} emails and rejects")
+    return landed["emails"]
+
+
+def archive_tree_consistency(spark: SparkSession, root: str) -> DataFrame:
+    ing = Ingest(spark, root)
+    return Q.archive_tree_consistency(ing.emails, ing.archive_emails, M.rejects(ing.archive_parsed))
+
+
+# --- the warehouse -------------------------------------------------------------
+
+
+def _fresh_warehouse(spark: SparkSession, job: str) -> Warehouse:
+    """A new, empty warehouse for one run, with its own layer names."""
+    work = run_dir(spark, job)
+    return Warehouse(spark, f"{work}/warehouse", f"{job}_{work.rsplit('/', 1)[-1][:8]}_")
+
+
+def _land_tree(wh: Warehouse, ing: Ingest) -> None:
+    wh.create()
+    wh.land(ing.emails, ing.landing_users, ing.rejects)
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Create the layers, land the tree's ingest, check it and promote if clean."""
+    wh = _fresh_warehouse(spark, "load_warehouse")
+    _land_tree(wh, Ingest(spark, root))
+    checks, _ = wh.check_and_promote()
+    return checks
+
+
+def promote_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Promote landing to source only when every check passes; report the tables."""
+    wh = _fresh_warehouse(spark, "promote_tables")
+    _land_tree(wh, Ingest(spark, root))
+    _, promoted = wh.check_and_promote()
+    return wh.source_report(promoted)
+
+
+def refresh_warehouse(spark: SparkSession, root: str, prefix: str | None = None, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """The whole refresh: ingest tree and archives, load, check, promote, report.
+
+    Returns one row per stage with its row count. The results summary is
+    written to the dev layer only after a promotion.
+    """
+    work = run_dir(spark, "refresh_warehouse")
+    wh = Warehouse(spark, f"{work}/warehouse", prefix or f"refresh_{work.rsplit('/', 1)[-1][:8]}_")
+    ing = Ingest(spark, root, domain)
+    parsed = materialize(ing.parsed, f"{work}/parsed")
+    ing.archive_members = materialize(ing.archive_members, f"{work}/members")
+    archive_parsed = materialize(ing.archive_parsed, f"{work}/archive_parsed")
+    emails = M.accepted(parsed).unionByName(M.accepted(archive_parsed))
+    rejects = M.rejects(parsed).unionByName(M.rejects(archive_parsed)).unionByName(ing.corrupt_archives)
+    wh.create()
+    wh.land(emails, U.message_users(emails, domain), rejects)
+    checks, promoted = wh.check_and_promote()
+    if promoted:
+        source = wh.source_tables()
+        summary = R.results_summary(source["emails"], source["users"])
+        summary.write.mode("overwrite").saveAsTable(f"{wh.dev}.results_summary")
+    counts = {
+        "message_files": parsed.count() + archive_parsed.count(),
+        "emails": wh.table(f"{wh.landing}.emails").count(),
+        "rejects": wh.table(f"{wh.landing}.rejects").count(),
+        "landing_users": wh.table(f"{wh.landing}.users").count(),
+        "failed_checks": checks.where(F.col("violations") > 0).count(),
+        "promoted": int(promoted),
+    }
+    return spark.createDataFrame(list(counts.items()), "stage string, rows bigint")
+
+
+def upsert_users(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the archive delivery's landing users into the tree's directory.
+
+    The directory is a catalog table; the merge writes a new version from
+    the directory plus the new rows and repoints the table, so a failed
+    merge leaves the old version and a second merge of the same rows
+    changes nothing.
+    """
+    ing = Ingest(spark, root)
+    wh = _fresh_warehouse(spark, "upsert_users")
+    wh.create()
+    table = f"{wh.source}.users"
+    wh.replace_table("users", ing.users)
+    wh.replace_table("users", U.upsert_users(wh.table(table), ing.archive_landing_users))
+    return wh.table(table)
+
+
+# --- CSV interchange and the earlier run's exports ------------------------------
+
+
+def export_emails_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the emails table as interchange CSV and return what reads back."""
+    work = run_dir(spark, "export_emails_csv")
+    return C.export_emails(Ingest(spark, root).emails, f"{work}/emails")
+
+
+def export_users_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write landing users as interchange CSV and return what reads back."""
+    work = run_dir(spark, "export_users_csv")
+    return C.export_users(Ingest(spark, root).landing_users, f"{work}/users")
+
+
+class RoundTripError(RuntimeError):
+    """Rows read back from interchange files differ from the rows written."""
+
+
+def export_interchange_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write emails and landing users as CSV; check that both load back unchanged.
+
+    The check is a multiset difference in both directions (``exceptAll``),
+    with empty strings compared as NULL.
+    """
+    work = run_dir(spark, "export_interchange_csv")
+    ing = Ingest(spark, root)
+    emails = materialize(ing.emails, f"{work}/emails_source")
+    users = materialize(ing.landing_users.select("email_address", "user_name", "is_employee"), f"{work}/users_source")
+    rows = {}
+    for name, df, export in (("emails", emails, C.export_emails), ("users", users, C.export_users)):
+        back = export(df, f"{work}/{name}")
+        expected = df.select([F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+        if not (expected.exceptAll(back).isEmpty() and back.exceptAll(expected).isEmpty()):
+            raise RoundTripError(f"{name} did not load back unchanged")
+        rows[name] = back.count()
+    return spark.createDataFrame(list(rows.items()), "table_name string, rows bigint")
+
+
+def _legacy(spark: SparkSession, root: str) -> DataFrame:
+    return L.legacy_records(MailTables(spark, root).legacy_exports)
+
+
+def load_emails_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed legacy emails; records that do not fit are written to rejects."""
+    work = run_dir(spark, "load_emails_csv")
+    typed = materialize(L.typed_emails(_legacy(spark, root)), f"{work}/typed")
+    L.record_rejects(typed).write.parquet(f"{work}/rejects")
+    return L.loaded_emails(typed)
+
+
+def load_users_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed legacy users; records that do not fit are written to rejects."""
+    work = run_dir(spark, "load_users_csv")
+    typed = materialize(L.typed_users(_legacy(spark, root)), f"{work}/typed")
+    L.record_rejects(typed).write.parquet(f"{work}/rejects")
+    return L.loaded_users(typed)
+
+
+def load_legacy_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Load every export into landing emails and users, with per-file totals.
+
+    Records are cut once and written; both typings, the rejects and the
+    totals read that one table.
+    """
+    work = run_dir(spark, "load_legacy_exports")
+    exports = MailTables(spark, root).legacy_exports
+    records = materialize(L.legacy_records(exports), f"{work}/records")
+    emails = L.typed_emails(records)
+    users = L.typed_users(records)
+    L.loaded_emails(emails).write.parquet(f"{work}/landing_emails")
+    L.loaded_users(users).write.parquet(f"{work}/landing_users")
+    L.record_rejects(emails).unionByName(L.record_rejects(users)).write.parquet(f"{work}/rejects")
+    typed = emails.select("file_name", "reason").unionByName(users.select("file_name", "reason"))
+    return L.file_totals(exports, typed)
+
+
+def merge_legacy_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Merge legacy emails into the curated emails table, in place.
+
+    The curated table is a catalog table; the merge writes a new version
+    (current rows plus legacy keys it lacks) and repoints the table, so a
+    rerun merges into the merged table and changes nothing.
+    """
+    ing = Ingest(spark, root)
+    wh = _fresh_warehouse(spark, "merge_legacy_emails")
+    wh.create()
+    wh.add_origin_column()
+    wh.replace_table("emails", ing.emails.withColumn("origin", F.lit("tree")))
+    legacy = L.loaded_emails(L.typed_emails(_legacy(spark, root)))
+    table = f"{wh.source}.emails"
+    wh.replace_table("emails", L.merge_legacy(wh.table(table), legacy))
+    return wh.table(table)
+
+
+def legacy_current_diff(spark: SparkSession, root: str) -> DataFrame:
+    legacy = L.loaded_emails(L.typed_emails(_legacy(spark, root)))
+    return L.legacy_current_diff(legacy, T.dedupe_mailbox_copies(Ingest(spark, root).emails))

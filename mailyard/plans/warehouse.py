@@ -25,6 +25,8 @@ from mailyard.schemas import EMAILS, USERS
 
 LANDING_REJECTS_DDL = "path STRING, reason STRING"
 
+CHECKS_SCHEMA = "check_name string, column_name string, violations bigint"
+
 
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -61,6 +63,11 @@ class Warehouse:
         )
         return self
 
+    def add_origin_column(self) -> None:
+        """Give source emails an ``origin`` column telling where each row came from."""
+        if "origin" not in self.spark.table(f"{self.source}.emails").columns:
+            self.spark.sql(f"ALTER TABLE {self.source}.emails ADD COLUMNS (origin STRING)")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(name)
 
@@ -76,26 +83,59 @@ class Warehouse:
         if rejects is not None:
             self.overwrite(rejects, f"{self.landing}.rejects")
 
-    def promote(self) -> bool:
-        """Replace source from landing if every check passes; report if it did."""
+    def checks(self) -> DataFrame:
+        """The load gate over the landing tables, computed once."""
         emails = self.table(f"{self.landing}.emails")
         users = self.table(f"{self.landing}.users")
-        checks = load_checks(emails, users)
-        if checks.where(F.col("violations") > 0).limit(1).count() > 0:
-            return False
+        return self.spark.createDataFrame(load_checks(emails, users).collect(), CHECKS_SCHEMA)
+
+    def replace_table(self, name: str, df: DataFrame) -> None:
+        """Replace one source table by writing a new version and repointing it."""
+        self.replace_tables({name: df})
+
+    def replace_tables(self, tables: dict[str, DataFrame]) -> None:
+        """Replace source tables together.
+
+        Every new version is written to its own folder before any table is
+        repointed, so a failure while writing leaves every table as it was.
+        """
         version = uuid.uuid4().hex
         base = self.location.rstrip("/")
-        targets = {
-            "users": (U.users_table(users), f"{base}/{self.source}/users_{version}"),
-            "emails": (emails, f"{base}/{self.source}/emails_{version}"),
-        }
-        for name, (df, path) in targets.items():
+        paths = {}
+        for name, df in tables.items():
             cols = self.spark.table(f"{self.source}.{name}").columns
-            df.select(*cols).write.mode("errorifexists").parquet(path)
-        for name, (_, path) in targets.items():
+            paths[name] = f"{base}/{self.source}/{name}_{version}"
+            df.select(*cols).write.mode("errorifexists").parquet(paths[name])
+        for name, path in paths.items():
             self.spark.sql(f"ALTER TABLE {self.source}.{name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(f"{self.source}.{name}")
-        return True
+
+    def check_and_promote(self) -> tuple[DataFrame, bool]:
+        """Run the checks; replace source from landing only if all pass."""
+        checks = self.checks()
+        if checks.where(F.col("violations") > 0).isEmpty():
+            users = self.table(f"{self.landing}.users")
+            emails = self.table(f"{self.landing}.emails")
+            self.replace_tables({"users": U.users_table(users), "emails": emails})
+            return checks, True
+        return checks, False
+
+    def promote(self) -> bool:
+        """Replace source from landing if every check passes; report if it did."""
+        return self.check_and_promote()[1]
+
+    def source_tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(f"{self.source}.{name}") for name in ("users", "emails")}
+
+    def source_report(self, promoted: bool) -> DataFrame:
+        """``table_name, promoted, rows`` for both source tables."""
+        parts = [
+            df.agg(F.count("*").alias("rows")).select(
+                F.lit(name).alias("table_name"), F.lit(promoted).alias("promoted"), "rows"
+            )
+            for name, df in self.source_tables().items()
+        ]
+        return parts[0].unionByName(parts[1])
 
     def publish_views(self, emails: str | None = None, users: str | None = None) -> None:
         """Create or replace the two dev views, over source by default.
