@@ -21,3 +21,18 @@ def distinct_count(df: DataFrame, keys: list[str], value: str, name: str) -> Dat
         .groupBy(*keys)
         .agg(F.count("*").alias(name))
     )
+
+
+def side_by_side(first: DataFrame, *one_row: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of one-row frames to every row of ``first``.
+
+    Each of ``one_row`` holds at most one row (a global aggregate), so an
+    equi-join on a constant key pairs it with every row; Spark broadcasts
+    the one-row sides. ``how="left"`` keeps ``first``'s rows when a side
+    is empty.
+    """
+    key = "_one_row"
+    out = first.withColumn(key, F.lit(1))
+    for frame in one_row:
+        out = out.join(F.broadcast(frame.withColumn(key, F.lit(1))), key, how)
+    return out.drop(key)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions import headers as H
+from mailyard.operators.common import side_by_side
 from mailyard.schemas import EMAILS_REQUIRED, USERS_REQUIRED
 
 
@@ -81,8 +82,7 @@ def control_totals(mail_files: DataFrame, message_files: DataFrame, parsed: Data
         ),
     )
     return (
-        listed.crossJoin(files)
-        .crossJoin(outcome)
+        side_by_side(listed, files, outcome)
         .select(
             "distinct_paths",
             "message_files",

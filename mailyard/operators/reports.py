@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailyard.operators.common import side_by_side
+
 
 def total_users(users: DataFrame) -> DataFrame:
     return users.agg(F.count("*").alias("total_email_address"))
@@ -136,14 +138,10 @@ def results_summary(emails: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if(F.col("is_forwarded")).alias("forwarded_emails"),
     )
     share = percent_internal(employee_email_totals(emails, users))
-    row = (
-        total_users(users)
-        .crossJoin(employee_estimate(users))
-        .crossJoin(message_figures)
-        .crossJoin(share)
-    )
-    # Every side is a single row, so these joins are one-row products.
-    row = row.join(top, F.lit(True), "left")
+    row = side_by_side(total_users(users), employee_estimate(users), message_figures, share)
+    # The top sender is absent when there are no messages; keep the row.
+    top_row = F.broadcast(top.withColumn("_one_row", F.lit(1)))
+    row = row.withColumn("_one_row", F.lit(1)).join(top_row, "_one_row", "left")
     return row.select(
         F.col("total_email_address").alias("total_users"),
         "estimated_employees",
@@ -192,10 +190,8 @@ def internal_share_by_month(emails: DataFrame, users: DataFrame) -> DataFrame:
 
 def weekly_hour_profile(emails: DataFrame, domain: str) -> DataFrame:
     """Messages per ISO weekday and UTC hour, all 168 cells present."""
-    cells = (
-        emails.sparkSession.range(1, 8)
-        .select(F.col("id").cast("int").alias("weekday"))
-        .crossJoin(emails.sparkSession.range(0, 24).select(F.col("id").cast("int").alias("hour")))
+    cells = emails.sparkSession.range(0, 7 * 24).select(
+        (F.col("id") / 24 + 1).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hour")
     )
     counts = emails.groupBy(
         ((F.dayofweek("date") + 5) % 7 + 1).alias("weekday"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.dates import utc_wall
 from mailyard.functions.text import strip
+from mailyard.operators.common import side_by_side
 from mailyard.operators.reports import employee_estimate
 
 # Reference tables below this many rows are broadcast to every task;
@@ -142,10 +143,10 @@ def employee_estimate_without_lists(users: DataFrame, lists: DataFrame) -> DataF
     tagged = users.withColumn("addr", F.lower("email_address"))
     removed = tagged.join(list_addrs, "addr", "left_semi")
     kept = tagged.join(list_addrs, "addr", "left_anti").drop("addr")
-    return (
-        removed.agg(F.count("*").alias("list_addresses_removed"))
-        .crossJoin(kept.agg(F.count_if(F.col("is_employee")).alias("internal_addresses")))
-        .crossJoin(employee_estimate(kept))
+    return side_by_side(
+        removed.agg(F.count("*").alias("list_addresses_removed")),
+        kept.agg(F.count_if(F.col("is_employee")).alias("internal_addresses")),
+        employee_estimate(kept),
     )
 
 
