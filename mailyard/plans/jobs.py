@@ -28,6 +28,7 @@ from mailyard.schemas import DEFAULT_DOMAIN
 from mailyard.session import materialize, run_dir
 from mailyard.sources import archives as A
 from mailyard.sources import interchange as C
+from mailyard.streaming import mail_stream as W
 from mailyard.tables import MailTables
 
 
@@ -631,3 +632,48 @@ def merge_legacy_emails(spark: SparkSession, root: str) -> DataFrame:
 def legacy_current_diff(spark: SparkSession, root: str) -> DataFrame:
     legacy = L.loaded_emails(L.typed_emails(_legacy(spark, root)))
     return L.legacy_current_diff(legacy, T.dedupe_mailbox_copies(Ingest(spark, root).emails))
+
+
+# --- streaming ---------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    work = run_dir(spark, job)
+    return f"{work}/out", f"{work}/checkpoint"
+
+
+def stream_ingest_mail(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest landed files as a stream; the emails table as of the last batch."""
+    sink, checkpoint = _stream_dirs(spark, "stream_ingest_mail")
+    W.ingest_stream(W.mail_file_stream(spark, root), sink, checkpoint)
+    return W.current_emails(spark, sink)
+
+
+def stream_sender_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per sender and UTC day over the streamed emails table.
+
+    Counts follow each path's newest version, so a re-landed file moves its
+    count and a late file still counts.
+    """
+    sink, checkpoint = _stream_dirs(spark, "stream_sender_daily_counts")
+    W.ingest_stream(W.mail_file_stream(spark, root), sink, checkpoint)
+    emails = W.current_emails(spark, sink)
+    return emails.groupBy("sender", F.to_date("date").alias("day")).agg(F.count("*").alias("messages"))
+
+
+def stream_dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream_dedupe_messages")
+    W.dedupe_stream(W.mail_file_stream(spark, root), sink, checkpoint)
+    return W.first_arrivals_table(spark, sink)
+
+
+def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream_late_arrivals")
+    W.run_batches(W.late_arrivals(W.mail_file_stream(spark, root)), sink, checkpoint, "complete")
+    return W.last_batch(spark, sink, "mailbox string, arrivals bigint, late bigint, max_lag_seconds bigint")
+
+
+def stream_hourly_forwards(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream_hourly_forwards")
+    W.run_batches(W.hourly_forwards(W.mail_file_stream(spark, root)), sink, checkpoint, "complete")
+    return W.last_batch(spark, sink, "window_start timestamp, messages bigint, forwards bigint, chains bigint")
