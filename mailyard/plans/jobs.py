@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mailyard.operators import directory as U
 from mailyard.operators import edges as E
 from mailyard.operators import graph as G
+from mailyard.operators import identity as I
 from mailyard.operators import legacy as L
 from mailyard.operators import messages as M
 from mailyard.operators import quality as Q
@@ -677,3 +678,31 @@ def stream_hourly_forwards(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, "stream_hourly_forwards")
     W.run_batches(W.hourly_forwards(W.mail_file_stream(spark, root)), sink, checkpoint, "complete")
     return W.last_batch(spark, sink, "window_start timestamp, messages bigint, forwards bigint, chains bigint")
+
+
+# --- identity matching ---------------------------------------------------------------
+
+
+def identity_matcher(spark: SparkSession, root: str) -> DataFrame:
+    """Train the address matcher on reviewed pairs, save it, score held-out pairs."""
+    work = run_dir(spark, "identity_matcher")
+    return I.matcher_report(MailTables(spark, root).identity_labels, f"{work}/model")
+
+
+def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Directory addresses grouped into persons by the trained matcher.
+
+    ``email_address, user_name, is_employee, person, person_addresses``:
+    ``person`` is the least address of the matched group; counting distinct
+    persons among internal addresses estimates headcount without relying on
+    display names.
+    """
+    work = run_dir(spark, "identity_clusters")
+    model = f"{work}/model"
+    I.train_matcher(I.labelled_pairs(MailTables(spark, root).identity_labels), model)
+    users = Ingest(spark, root).users
+    persons = I.person_clusters(users, model, components=G.connected_components)
+    sizes = persons.groupBy("person").agg(F.count("*").alias("person_addresses"))
+    return users.join(persons, "email_address").join(sizes, "person").select(
+        "email_address", "user_name", "is_employee", "person", "person_addresses"
+    )
