@@ -21,25 +21,43 @@ def is_message_path(path: Column) -> Column:
     return path.contains("/") & ~name.startswith(".")
 
 
+# Repeated paths are broadcast to every task when there are at most this many;
+# beyond that, the newest version per path is found with one full shuffle.
+BROADCAST_REPEATED_PATHS = 2_000_000
+
+
+def _newest(files: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("modified", "content", "length")).alias("v")
+    return files.groupBy("path").agg(latest).select(
+        "path",
+        F.col("v.modified").alias("modified"),
+        F.col("v.length").alias("length"),
+        F.col("v.content").alias("content"),
+    )
+
+
 def current_files(mail_files: DataFrame) -> DataFrame:
     """One row per path: its latest landed version.
 
     The latest ``modified`` wins; among equal times the greatest content in
     byte order wins, so exact repeats collapse and the choice never depends
-    on row order. One shuffle on ``path``, with map-side partial
-    aggregation.
+    on row order.
+
+    Most paths land once. Paths that land more than once are found from
+    the ``path`` column alone (a shuffle of path strings, not of file
+    bytes); when their number is within a checked bound they are broadcast,
+    files with a unique path pass through without any shuffle, and only the
+    repeated paths are grouped. Otherwise every file takes one shuffle on
+    ``path`` with map-side partial aggregation.
     """
-    latest = F.max(F.struct("modified", "content", "length")).alias("v")
-    return (
-        mail_files.groupBy("path")
-        .agg(latest)
-        .select(
-            "path",
-            F.col("v.modified").alias("modified"),
-            F.col("v.length").alias("length"),
-            F.col("v.content").alias("content"),
-        )
-    )
+    files = mail_files.select("path", "modified", "length", "content")
+    repeated = mail_files.groupBy("path").count().where(F.col("count") > 1).select("path")
+    n = repeated.count()
+    if n > BROADCAST_REPEATED_PATHS:
+        return _newest(files)
+    once = files.join(F.broadcast(repeated), "path", "left_anti")
+    again = _newest(files.join(F.broadcast(repeated), "path", "left_semi"))
+    return once.unionByName(again)
 
 
 def scan_mailbox(mail_files: DataFrame) -> DataFrame:

@@ -96,9 +96,6 @@ def last_batch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 
 # --- ingest: the emails table kept current by path ------------------------------
 
-_VERSION = F.struct("modified", "content")
-
-
 def latest_by_path(stream: DataFrame) -> DataFrame:
     """Per message-file path, its newest version (update mode state).
 
@@ -106,7 +103,7 @@ def latest_by_path(stream: DataFrame) -> DataFrame:
     whose version changed. Ties on ``modified`` go to the greatest content.
     """
     files = stream.where(is_message_path(F.col("path")))
-    return files.groupBy("path").agg(F.max(_VERSION).alias("v")).select(
+    return files.groupBy("path").agg(F.max(F.struct("modified", "content")).alias("v")).select(
         "path", F.col("v.modified").alias("modified"), F.col("v.content").alias("content")
     )
 
