@@ -9,6 +9,8 @@ case, with leading spaces and tabs removed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,16 +62,20 @@ def head_fields(head: Column) -> Column:
     return F.split(head, FIELD_SEPARATOR)
 
 
-def _field_name(field: Column) -> Column:
-    return F.when(
-        F.instr(field, ":") > 0, F.lower(F.substring_index(field, ":", 1))
-    )
-
+def header_value(head: Column, name: str) -> Column:
+    """Value of the first field called ``name`` (ignoring case), else NULL.
 
-def header_value(fields: Column, name: str) -> Column:
-    """Value of the first field called ``name`` (ignoring case), else NULL."""
-    first = F.get(F.filter(fields, lambda f: _field_name(f) == F.lit(name)), 0)
-    return F.regexp_replace(first, r"^[^:]*:[ \t]*", "")
+    A field starts at the beginning of a head line; its value runs from
+    after the colon and any spaces or tabs up to the first line break that
+    is not followed by a space or tab (continuation lines and their breaks
+    stay in the value; the CR of a closing CRLF does not). One regular
+    expression per header: UNIX-lines mode so that only LF starts a line,
+    and a lazy single-character repetition, which the JVM matches without
+    recursion however long a folded header is.
+    """
+    start = rf"(?imd)^{re.escape(name)}:"
+    value = rf"(?imds)^{re.escape(name)}:[ \t]*+(.*?)\r?(?:\n(?![ \t])|\z)"
+    return F.when(head.rlike(start), F.regexp_extract(head, value, 1))
 
 
 def malformed_head(head: Column) -> Column:

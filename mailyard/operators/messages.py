@@ -49,13 +49,13 @@ def _split(files: DataFrame) -> DataFrame:
 
 
 def _with_fields(split: DataFrame) -> DataFrame:
-    fields = H.head_fields(F.col("_head"))
-    cols = [H.header_value(fields, name).alias(col) for col, name in H.HEADER_NAMES.items()]
+    head = F.col("_head")
+    cols = [H.header_value(head, name).alias(col) for col, name in H.HEADER_NAMES.items()]
     return split.select(
         "*",
         *cols,
-        H.header_value(fields, "content-transfer-encoding").alias("_encoding"),
-        H.header_value(fields, "content-type").alias("_content_type"),
+        H.header_value(head, "content-transfer-encoding").alias("_encoding"),
+        H.header_value(head, "content-type").alias("_content_type"),
     )
 
 

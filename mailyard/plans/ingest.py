@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mailyard.operators import directory as U
 from mailyard.operators import messages as M
 from mailyard.schemas import DEFAULT_DOMAIN
+from mailyard.session import materialize, run_dir
 from mailyard.sources import archives as A
 from mailyard.sources import mailbox as S
 from mailyard.tables import MailTables
@@ -35,6 +36,16 @@ class Ingest:
         self.tables = MailTables(spark, root)
         self.domain = domain
 
+    def written(self, job: str) -> "Ingest":
+        """Write the parse once for a job that reads it in several branches.
+
+        Without this, each branch of a plan (emails, users, landing users)
+        scans and parses the files again; with it, every branch reads the
+        written table. Call before any derived stage is used.
+        """
+        self.parsed = materialize(self.parsed, f"{run_dir(self.spark, job)}/parsed")
+        return self
+
     @cached_property
     def message_files(self) -> DataFrame:
         """``path, modified, length, content`` of every current message file."""

@@ -145,12 +145,13 @@ def total_emails(spark: SparkSession, root: str) -> DataFrame:
 def _published(spark: SparkSession, root: str, job: str) -> Warehouse:
     """Write this run's emails and users and publish the dev views over them."""
     work = run_dir(spark, job)
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written(job)
     ing.emails.write.parquet(f"{work}/emails")
     ing.users.write.parquet(f"{work}/users")
     wh = Warehouse(spark, f"{work}/warehouse")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.dev} LOCATION '{work}/warehouse/{wh.dev}'")
     wh.publish_views(f"parquet.`{work}/emails`", f"parquet.`{work}/users`")
+    wh.published_tables = (spark.read.parquet(f"{work}/emails"), spark.read.parquet(f"{work}/users"))
     return wh
 
 
@@ -187,19 +188,18 @@ def employee_email_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def percent_internal(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written("percent_internal")
     return R.percent_internal(R.employee_email_totals(ing.emails, ing.users))
 
 
 def results_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The headline figures; the two dev views are published alongside."""
-    _published(spark, root, "results_summary")
-    ing = Ingest(spark, root)
-    return R.results_summary(ing.emails, ing.users)
+    """The headline figures, from the emails and users published with the dev views."""
+    wh = _published(spark, root, "results_summary")
+    return R.results_summary(*wh.published_tables)
 
 
 def internal_share_by_month(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written("internal_share_by_month")
     return R.internal_share_by_month(ing.emails, ing.users)
 
 
@@ -216,22 +216,22 @@ def mailbox_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written("check_not_null")
     return Q.check_not_null(ing.emails, ing.landing_users)
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written("check_primary_key")
     return Q.check_primary_key(ing.emails, ing.users)
 
 
 def orphan_senders(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written("orphan_senders")
     return R.orphan_senders(ing.emails, ing.users)
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written("integrity_report")
     return Q.integrity_report(ing.emails, ing.users)
 
 
@@ -255,20 +255,21 @@ def recipient_edges(spark: SparkSession, root: str) -> DataFrame:
     return materialize(E.recipient_edges(Ingest(spark, root).emails), f"{work}/edges")
 
 
-def _edges(spark: SparkSession, root: str) -> DataFrame:
-    return E.recipient_edges(Ingest(spark, root).emails)
+def _edges(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The edge table, written once so that every branch of ``job`` reads it."""
+    return materialize(E.recipient_edges(Ingest(spark, root).emails), f"{run_dir(spark, job)}/edges")
 
 
 def correspondent_degrees(spark: SparkSession, root: str) -> DataFrame:
-    return E.correspondent_degrees(_edges(spark, root))
+    return E.correspondent_degrees(_edges(spark, root, "correspondent_degrees"))
 
 
 def mutual_correspondents(spark: SparkSession, root: str) -> DataFrame:
-    return E.mutual_correspondents(_edges(spark, root))
+    return E.mutual_correspondents(_edges(spark, root, "mutual_correspondents"))
 
 
 def top_recipients(spark: SparkSession, root: str) -> DataFrame:
-    return E.top_recipients(_edges(spark, root), 100)
+    return E.top_recipients(E.recipient_edges(Ingest(spark, root).emails), 100)
 
 
 def recipient_count_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +277,7 @@ def recipient_count_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_contact_month(spark: SparkSession, root: str) -> DataFrame:
-    return E.first_contact_month(_edges(spark, root))
+    return E.first_contact_month(E.recipient_edges(Ingest(spark, root).emails))
 
 
 def monthly_sender_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +316,7 @@ def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_correspondents(spark: SparkSession, root: str) -> DataFrame:
-    return K.approx_distinct_correspondents(_edges(spark, root))
+    return K.approx_distinct_correspondents(E.recipient_edges(Ingest(spark, root).emails))
 
 
 def approx_top_senders(spark: SparkSession, root: str) -> DataFrame:
@@ -330,25 +331,25 @@ def approx_message_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pagerank_correspondents(spark: SparkSession, root: str) -> DataFrame:
-    return G.pagerank(_edges(spark, root))
+    return G.pagerank(_edges(spark, root, "pagerank_correspondents"))
 
 
 def connected_correspondents(spark: SparkSession, root: str) -> DataFrame:
-    return G.connected_components(_edges(spark, root))
+    return G.connected_components(_edges(spark, root, "connected_correspondents"))
 
 
 def shortest_hops(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written("shortest_hops")
     top = R.top_senders(ing.emails, 1).first()
     return G.shortest_hops(E.recipient_edges(ing.emails), top.sender if top else None)
 
 
 def label_propagation_communities(spark: SparkSession, root: str) -> DataFrame:
-    return G.label_propagation(_edges(spark, root), 10)
+    return G.label_propagation(_edges(spark, root, "label_propagation_communities"), 10)
 
 
 def triangle_counts(spark: SparkSession, root: str) -> DataFrame:
-    return G.triangle_counts(_edges(spark, root))
+    return G.triangle_counts(_edges(spark, root, "triangle_counts"))
 
 
 # --- roster and mailing lists -----------------------------------------------
@@ -379,7 +380,7 @@ def users_by_department(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employee_estimate_without_lists(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written("employee_estimate_without_lists")
     return O.employee_estimate_without_lists(ing.users, ing.tables.mailing_lists)
 
 

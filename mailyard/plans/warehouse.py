@@ -37,6 +37,8 @@ class Warehouse:
     spark: SparkSession
     location: str
     prefix: str = "mail_"
+    # The (emails, users) tables the dev views were last published over.
+    published_tables: tuple | None = None
 
     @property
     def landing(self) -> str:
