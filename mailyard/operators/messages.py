@@ -131,7 +131,7 @@ def parsed_messages(files: DataFrame) -> DataFrame:
         .when(F.col("_multipart"), F.lit("multipart"))
         .when(F.col("date").isNull(), F.lit("bad_date"))
     )
-    return df.select(
+    return _settled(df.select(
         "path",
         *extra,
         "content_bytes",
@@ -154,7 +154,21 @@ def parsed_messages(files: DataFrame) -> DataFrame:
         "chain_count",
         F.col("path").alias("source_folder"),
         reason.alias("reject_reason"),
-    )
+    ))
+
+
+def _settled(parsed: DataFrame) -> DataFrame:
+    """The parsed rows behind a node that filters are not pushed through.
+
+    A filter on a derived column such as ``reject_reason`` would otherwise
+    be pushed below the parse and rewritten in terms of the raw parsing
+    expressions, which filters evaluate without common-subexpression
+    elimination: every file would be decoded and split once per header the
+    condition reads. Re-emitting each row from a one-element array keeps
+    the parse one projection, evaluated once per file, with filters above it.
+    """
+    row = F.struct(*[F.col(c) for c in parsed.columns])
+    return parsed.select(F.inline(F.array(row)))
 
 
 def emails_table(files: DataFrame) -> DataFrame:

@@ -56,6 +56,12 @@ def current_files(mail_files: DataFrame) -> DataFrame:
     if n > BROADCAST_REPEATED_PATHS:
         return _newest(files)
     once = files.join(F.broadcast(repeated), "path", "left_anti")
+    # Parsing is CPU-bound and runs in the scan's tasks. A large input has
+    # far more splits than cores; a small one (a single file) may have one,
+    # so it is spread round-robin over every core first.
+    cores = mail_files.sparkSession.sparkContext.defaultParallelism
+    if mail_files.rdd.getNumPartitions() < cores:
+        once = once.repartition(cores)
     again = _newest(files.join(F.broadcast(repeated), "path", "left_semi"))
     return once.unionByName(again)
 
