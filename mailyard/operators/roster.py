@@ -10,7 +10,7 @@ from mailyard.functions.text import strip
 from mailyard.operators.common import side_by_side
 from mailyard.operators.reports import employee_estimate
 
-# Reference tables below this many rows are broadcast to every task;
+# Lookup tables below this many rows are broadcast to every task;
 # larger ones take a shuffle join instead.
 BROADCAST_ROWS = 2_000_000
 

@@ -113,11 +113,11 @@ def _filesystem(uri: str):
 def read_mailbox_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read a mailbox tree from a filesystem into ``mail_files`` rows.
 
-    The driver lists only the root's immediate entries (one per mailbox
+    The Spark driver lists only the root's immediate entries (one per mailbox
     owner). Owners' subtrees are listed on the executors; the file paths are
     then hash-spread so that a mailbox holding a large share of all files is
     read by many tasks, and the bytes are read there with ``pyarrow.fs``.
-    Nothing but the owner names passes through the driver. Root-level files
+    Nothing but the owner names passes through the Spark driver. Root-level files
     are kept so that control totals can count them; :func:`scan_mailbox`
     applies the file rule.
     """
