@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm import packing, sharding, simhash, token_counts, token_files, tokens
+from mailyard.llm import languages, packing, sharding, simhash, substrings, token_counts, token_files, tokens
 from mailyard.session import run_dir
 
 
@@ -40,3 +40,18 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def token_count_limits(spark: SparkSession, root: str) -> DataFrame:
     """Totals, quantiles and truncated totals of the corpus for every context limit."""
     return token_counts.context_limits(token_counts.length_histogram(documents(spark, root), tokens.tokenizer_spec("byte_bpe_50k.json")))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, root)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = languages.fit(docs.where(~held_out))
+    return languages.identify(docs, model, ["doc_id", held_out.alias("held_out")]).drop("spans")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat 50 or more words of an earlier one, and what is left."""
+    cut = substrings.remove_repeats(documents(spark, root).select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyard.llm.tokens import byte_slices, encoder
+from mailyard.llm.tokens import binary_array, byte_slices, encoder, joined_bytes
 from mailyard.session import materialize, run_dir
 
 #: Bytes of each of the four values that a control byte describes.
@@ -67,8 +67,8 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int = 2) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for part in byte_slices(batch.column(0)):
-                total += np.bincount(np.frombuffer(b"".join(part.to_pylist()), "<u2"), minlength=1 << 16)
+            for part in byte_slices(batch.column(0), 1 << 20):
+                total += np.bincount(joined_bytes(part)[0].view("<u2"), minlength=1 << 16)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["id", "n"])
 
@@ -86,10 +86,15 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int = 2) ->
         for batch in batches:
             at = 0
             for part in byte_slices(batch.column(1)):
-                texts = [np.frombuffer(ids.as_buffer(), "<u2") for ids in part]
-                streams = [tuple(x.tobytes() for x in pack_values(rank_of[text])) for text in texts]
-                control, data = (pa.array(x, pa.binary()) for x in zip(*streams, strict=True))
-                n = pa.array([len(text) for text in texts], pa.int64())
+                ids, ends = joined_bytes(part)
+                n = np.diff(ends) // 2
+                filled = np.concatenate([[0], np.cumsum(n + -n % 4)])  # every document ends with a whole group
+                ranks = np.zeros(filled[-1], np.uint32)
+                ranks[np.arange(len(ids) // 2) + np.repeat(filled[:-1] - ends[:-1] // 2, n)] = rank_of[ids.view("<u2")]
+                control, data = pack_values(ranks)
+                sizes = np.concatenate([[0], np.cumsum(LENGTHS[control].sum(axis=1, dtype=np.int64))])
+                control, data = binary_array(control, filled // 4), binary_array(data, sizes[filled // 4])
+                n = pa.array(n)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(n)), n, control, data], ["doc_id", "n_tokens", "control", "data"])
                 at += len(n)
 
@@ -116,14 +121,13 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
             for data in byte_slices(batch.column("data")):
                 part = batch.slice(at, len(data))
                 at += len(data)
-                control = np.frombuffer(b"".join(part.column("control").to_pylist()), np.uint8)
-                ids = id_of[unpack_values(control, np.frombuffer(b"".join(data.to_pylist()), np.uint8))]
+                ids = id_of[unpack_values(joined_bytes(part.column("control"))[0], joined_bytes(data)[0])]
                 n = part.column("n_tokens").to_numpy()
                 starts = np.cumsum(n + -n % 4) - (n + -n % 4)
-                texts = [ids[a : a + k].tobytes() for a, k in zip(starts, n, strict=True)]
+                texts = [ids[a : a + k] for a, k in zip(starts, n, strict=True)]
                 own = [part.column(c) for c in ("part", "doc_id", "n_tokens")]
                 crc = pa.array(map(zlib.crc32, texts), pa.int64())
-                yield pa.RecordBatch.from_arrays([*own, crc, pa.array(texts if with_ids else [None] * len(texts), pa.binary())], ["part", "doc_id", "n_tokens", "ids_crc32", "ids"])
+                yield pa.RecordBatch.from_arrays([*own, crc, pa.array([x.tobytes() if with_ids else None for x in texts], pa.binary())], ["part", "doc_id", "n_tokens", "ids_crc32", "ids"])
 
     files = spark.read.parquet(f"{path}/documents")
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("_ids"))

@@ -32,8 +32,8 @@ KEPT_WORDS = 1_000_000
 
 #: How byte-level files split a text before merging.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Latin letters that NFC leaves alone, then at most one mark.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Latin letters that NFC leaves alone, then ASCII punctuation without the apostrophe of contractions.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -69,6 +69,22 @@ def byte_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array
         at = to
 
 
+def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all binary ``values`` as one view, and where each begins and ends. NULL is empty."""
+    wide = pa.types.is_large_binary(values.type) or pa.types.is_large_string(values.type)
+    _, ends, data = values.buffers()
+    if not len(values) or data is None:
+        return np.empty(0, np.uint8), np.zeros(len(values) + 1, np.int64)
+    ends = np.frombuffer(ends, np.int64 if wide else np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends.astype(np.int64) - ends[0]
+
+
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The opposite: one binary value between each two ``bounds``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 class _Sliced:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of ``texts`` in order: ids per text, and all ids joined. NULL is empty."""
@@ -106,7 +122,7 @@ class WordEncoder(_Sliced):
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.marks = {m: self._ids(m) for m in ("", ".", ",")}
+        self.marks = {"": b""}
         self.words = _kept(str(hash(spec)))
 
     def _ids(self, text: str) -> bytes:
@@ -122,7 +138,10 @@ class WordEncoder(_Sliced):
         if ids is None:
             found = self.model.tokenize(core.encode().decode("latin-1").translate(self.letters))
             ids = self.words[core] = pack(f"<{len(found)}I", *[t.id for t in found])
-        return ids + self.marks[plain[2]]
+        mark = self.marks.get(plain[2])
+        if mark is None:
+            mark = self.marks[plain[2]] = self._ids(plain[2])
+        return ids + mark
 
     def slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
