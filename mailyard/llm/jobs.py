@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm import languages, packing, sharding, simhash, substrings, token_counts, token_files, tokens
+from mailyard.llm import decontamination, languages, packing, pages, sharding, simhash, substrings, token_counts, token_files, tokens
 from mailyard.session import run_dir
 
 
@@ -20,7 +20,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash of three-word shingles and its group within 2 bits."""
-    return simhash.near_duplicates(documents(spark, root)).drop("simhash_group")
+    return simhash.near_duplicates(documents(spark, root)).drop("simhash_group", "text_key")
 
 
 def token_id_files(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +55,14 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     cut = substrings.remove_repeats(documents(spark, root).select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of ``benchmark``, replaced words allowed for."""
+    return decontamination.contaminated(documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"), pages.train(pages.labelled_pages()))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyard.llm.components import components
@@ -49,17 +49,27 @@ def fingerprint(text: bytes, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id, simhash`` (the 64 bits as a signed number) for every row; NULL texts count as empty."""
+    """``doc_id, text_key, simhash`` for every row; NULL texts count as empty.
+
+    ``simhash`` is the 64 bits as a signed number, ``text_key`` a hash that
+    tells apart the texts of repeated ids.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in byte_slices(batch.column(1)):
+            for part in byte_slices(batch.column(2)):
                 values = np.array([fingerprint(t or b"", words) for t in part.to_pylist()], np.uint64)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), pa.array(values.view(np.int64))], ["doc_id", "simhash"])
+                own = [batch.column(i).slice(at, len(part)) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(values.view(np.int64))], ["doc_id", "text_key", "simhash"])
                 at += len(part)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(hashed, "doc_id long, simhash long")
+    keyed = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), F.col("text").cast("binary"))
+    return keyed.mapInArrow(hashed, "doc_id long, text_key long, simhash long")
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def links(distinct: DataFrame, radius: int = 2) -> DataFrame:
@@ -81,7 +91,7 @@ def links(distinct: DataFrame, radius: int = 2) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id, simhash_group`` for every row of ``docs``.
+    """``doc_id, text_key, fingerprint, component_id, simhash_group`` for every row of ``docs``.
 
     ``fingerprint`` has 16 hexadecimal digits; ``component_id`` is the least
     ``doc_id`` reachable over links of at most ``radius`` bits, NULL if no
@@ -95,5 +105,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFra
     least = grouped.groupBy("simhash_group").agg(F.min("first").alias("component_id"))
     named = grouped.select("simhash", "simhash_group").join(least, "simhash_group")
     return stored.join(named, "simhash").select(
-        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id", "simhash_group"
+        "doc_id", "text_key", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id", "simhash_group"
     )
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that with the least ``doc_id``.
+
+    Of a group without ids, and of rows with the same id, one row stays.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")
+    kept = near_duplicates(docs, words, radius).groupBy("simhash_group").agg(F.min(place).alias("_kept")).select("_kept")
+    own = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"))
+    return docs.withColumn("_kept", own).join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).drop("_kept")
