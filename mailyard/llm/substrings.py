@@ -192,9 +192,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
     keyed = docs.select(key.alias("id"), content_key.alias("text"), F.coalesce(content, F.lit(b"")).alias("content"))
     spans = repeated_spans(keyed, size).select(F.col("id").alias("_id"), F.col("text").alias("_key"), F.col("spans").alias("_spans"))
     own = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    joined = docs.select(*own, key.alias("_id"), content_key.alias("_key")).join(
-        _broadcast_if_small(spans, "40 + 16 * size(_spans)"), ["_id", "_key"], "left"
-    )
+    joined = docs.select(*own, key.alias("_id"), content_key.alias("_key")).join(spans, ["_id", "_key"], "left")
     place = own.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
