@@ -98,6 +98,15 @@ def _lettered(texts: pa.Array) -> pa.Array:
     return pc.if_else(pa.array(lettered), texts, pa.scalar("", texts.type))
 
 
+def _rows_and_texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of the batches with their texts, so that word scores take bounded memory."""
+    for batch in batches:
+        at = 0
+        for part in byte_slices(batch.column(column)):
+            yield batch.slice(at, len(part)), _lettered(part.fill_null(""))
+            at += len(part)
+
+
 def fit(labelled: DataFrame, most: int = 2000, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn trigrams and scripts from about ``most`` texts of each language.
 
@@ -185,8 +194,7 @@ def identify(docs: DataFrame, model: LanguageModel, keys: list[str | Column], te
     labels = np.array([*model.languages, UNKNOWN], object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = _lettered(batch.column(len(names)).fill_null(""))
+        for rows, texts in _rows_and_texts(batches, len(names)):
             sizes, scores = [], []
             for part in byte_slices(texts, 1 << 20):
                 words = _words(part, script_of)
@@ -216,7 +224,7 @@ def identify(docs: DataFrame, model: LanguageModel, keys: list[str | Column], te
             ]
             spans = pa.ListArray.from_arrays(pa.array(of_span, pa.int32()), pa.StructArray.from_arrays(fields, ["lang", "first_word", "words"]))
             lang = pa.array(np.where(known, labels[winner], UNKNOWN), pa.string())
-            own = [batch.column(i) for i in range(len(names))]
+            own = [rows.column(i) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays([*own, lang, pa.array(score), spans], [*names, "lang_pred", "score", "spans"])
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in keyed.drop("_text").schema)
