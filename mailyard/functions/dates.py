@@ -83,7 +83,8 @@ def utc_date(date_h: Column) -> Column:
     stamp = F.timestamp_add(
         "SECOND", seconds, F.lit(EPOCH_NTZ).cast("timestamp_ntz")
     )
-    ok = date_h.rlike(DATE_PATTERN) & (month > 0) & year.between(1, 9999)
+    clock = (hour < 24) & (minute < 60) & (second <= 60)
+    ok = date_h.rlike(DATE_PATTERN) & (month > 0) & year.between(1, 9999) & day.between(1, 31) & clock
     return F.when(ok, stamp)
 
 
@@ -94,4 +95,5 @@ def utc_wall(ts: Column) -> Column:
 
 def epoch_seconds(ntz: Column) -> Column:
     """Whole seconds since the epoch of a UTC ``TIMESTAMP_NTZ``."""
-    return F.timestamp_diff("SECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ntz)
+    # Fields of the wall time; a difference of timestamps would use the session's time zone.
+    return F.unix_date(ntz.cast("date")).cast("long") * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.floor(F.second(ntz))

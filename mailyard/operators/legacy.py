@@ -31,21 +31,29 @@ FALSE_TEXT = "False"
 def split_records(text: str) -> list[tuple[str, list[str | None]]]:
     """Cut CSV text into ``(raw record, fields)``; an empty field is None.
 
-    Records end at LF or CRLF outside quotes; quoted fields keep their line
-    breaks and doubled quotes stand for one quote.
+    Records end at CRLF outside quotes. Quoted fields keep their line breaks
+    and doubled quotes stand for one quote; a quote inside an unquoted field,
+    a lone CR or a lone LF is ordinary text. Fields may have any length, and
+    no text is refused.
     """
-    import csv
     import re
 
-    lines = re.findall(r"[^\n]*\n|[^\n]+$", text)
-    reader = csv.reader(iter(lines), delimiter=",", quotechar='"', doublequote=True, strict=False)
-    out = []
-    consumed = 0
-    for fields in reader:
-        raw = "".join(lines[consumed:reader.line_num])
-        consumed = reader.line_num
-        raw = raw[:-2] if raw.endswith("\r\n") else raw[:-1] if raw.endswith("\n") else raw
-        out.append((raw, [f if f != "" else None for f in fields]))
+    plain = r"((?:[^,\r]+|\r(?!\n))*)"
+    field = re.compile(rf'"((?:[^"]+|"")*)(?:"|\Z){plain}|{plain}')
+    out, at = [], 0
+    while at < len(text):
+        start, fields = at, []
+        while True:
+            found = field.match(text, at)
+            quoted, rest, unquoted = found.groups()
+            value = unquoted if quoted is None else quoted.replace('""', '"') + rest
+            fields.append(value or None)
+            at = found.end()
+            if text[at : at + 1] != ",":
+                break
+            at += 1
+        out.append((text[start:at], fields))
+        at += 2
     return out
 
 
@@ -180,7 +188,7 @@ def latest_per_key(legacy: DataFrame, tie: str) -> DataFrame:
     times keeps one candidate per task before the shuffle.
     """
     cols = [c for c in legacy.columns if c != "message_id"]
-    order = F.struct("exported_at", tie)
+    order = F.struct("exported_at", tie, F.xxhash64(*cols))  # the last settles rows of one file
     kept = legacy.groupBy("message_id").agg(F.max_by(F.struct(*cols), order).alias("k"))
     return kept.select("message_id", *[F.col(f"k.{c}").alias(c) for c in cols])
 
@@ -192,14 +200,15 @@ def merge_legacy(current: DataFrame, legacy: DataFrame) -> DataFrame:
     the legacy load. Applying the merge to its own result changes nothing.
     """
     kept = latest_per_key(legacy, "source_folder").select(*EMAIL_COLUMNS)
-    new = kept.join(current.select("message_id"), "message_id", "left_anti")
+    known = current.select(F.col("message_id").alias("_known"))
+    new = kept.join(known, F.col("message_id").eqNullSafe(F.col("_known")), "left_anti")
     return current.select(*EMAIL_COLUMNS, "origin").unionByName(new.withColumn("origin", F.lit("legacy")))
 
 
 def _text(c: str, dtype: str) -> Column:
     col = F.col(c)
     if dtype == "timestamp_ntz":
-        return F.date_format(col, LEGACY_TIMESTAMP)
+        return F.substring(col.cast("string"), 1, 19)  # date_format would use the session's time zone
     if dtype == "boolean":
         return F.when(col, F.lit("true")).when(~col, F.lit("false"))
     return col.cast("string")

@@ -194,6 +194,8 @@ def mailing_list_closure(lists: DataFrame, max_depth: int = 1000) -> DataFrame:
         reached = _checkpoint(reached.unionByName(nxt))
         frontier = nxt
         depth += 1
+    else:
+        raise RuntimeError(f"lists nest deeper than {max_depth} levels")
     return reached.join(list_names, "member", "left_anti").select(
         F.col("list").alias("list_address"), F.col("member").alias("member_address"), F.col("depth").cast("int")
     )
@@ -228,6 +230,8 @@ def expand_mailing_lists(edges: DataFrame, lists: DataFrame, max_depth: int = 10
         reached = step if reached is None else _checkpoint(reached.unionByName(step))
         frontier = step.join(list_names.withColumnRenamed("addr", "list"), "list", "left_semi")
         depth += 1
+    else:
+        raise RuntimeError(f"lists nest deeper than {max_depth} levels")
     if reached is None:
         reached = frontier.limit(0)
     return reached.join(list_names.withColumnRenamed("addr", "list"), "list", "left_anti").select(

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.005
 
 
+# Per-sender sketches start small and grow to 2 ** 14 registers, an error of under 1%.
+SENDER_SKETCH = 14
+
+
 def approx_distinct_addresses(landing: DataFrame) -> DataFrame:
     """Estimated distinct addresses, and distinct internal ones."""
     return landing.agg(
@@ -29,7 +33,7 @@ def approx_distinct_correspondents(edges: DataFrame) -> DataFrame:
     return (
         edges.where(F.col("sender").isNotNull())
         .groupBy("sender")
-        .agg(F.approx_count_distinct("recipient", DISTINCT_RSD).cast("double").alias("estimated_recipients"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("recipient", SENDER_SKETCH)).cast("double").alias("estimated_recipients"))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyard.functions.body import CHAIN_MARKER
+from mailyard.functions.dates import epoch_seconds
 from mailyard.schemas import EMAIL_COLUMNS
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -112,7 +113,7 @@ def reply_latency(emails: DataFrame) -> DataFrame:
             "source_folder",
             F.col("_parent.source_folder").alias("parent_folder"),
             "thread",
-            F.timestamp_diff("SECOND", F.col("_parent.date"), F.col("date")).cast("long").alias("latency_seconds"),
+            (epoch_seconds(F.col("date")) - epoch_seconds(F.col("_parent.date"))).cast("long").alias("latency_seconds"),
         )
     )
 

@@ -69,7 +69,9 @@ def read_archive(payload: bytes) -> tuple[bool, int, list[tuple[str, bytes]]]:
                 path = _below_root(info.name)
                 if path is not None and is_message_member(path):
                     files.append((path, data))
-        gzip.decompress(payload)
+        # Reading stops without an error at a damaged header; after the last member only zeros may follow.
+        if gzip.decompress(payload)[tar.offset :].strip(b"\0"):
+            raise tarfile.ReadError("damaged header")
     except (tarfile.TarError, EOFError, OSError, zlib.error):
         return False, members, []
     return True, members, files

@@ -37,7 +37,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read interchange CSV files with an explicit schema, never inferred."""
-    return spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**_DIALECT, multiLine="true", lineSep="\n", mode="FAILFAST").schema(schema).csv(path)
 
 
 def export_emails(emails: DataFrame, path: str) -> DataFrame:
