@@ -5,11 +5,11 @@ feature is a symmetric function of the two addresses (equalities, distances
 and set overlaps), so swapping the addresses never changes a score. The
 pipeline is saved and scoring always loads the saved model.
 
-Grouping directory addresses into persons never compares all pairs: each
-address is scored only against one representative per blocking key it
-shares (its normalised local part, its last name token, its local part
-without the leading initial), and persons are the connected components of
-the accepted links.
+Grouping directory addresses into persons never compares all pairs. Addresses
+with the same letters before the ``@`` meet the least of them; each such
+spelling meets its own abbreviations (``john.smith``: ``jsmith``, ``smith``)
+and its neighbour among the spellings with one abbreviation. Persons are the
+connected components of the accepted links.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyard.schemas import DEFAULT_DOMAIN
@@ -89,7 +89,7 @@ def pair_features(pairs: DataFrame, a: str = "address_a", b: str = "address_b",
             | ((F.length("_tb") >= 3) & F.col("_la").endswith(F.col("_tb")))
         ).cast("double").alias("surname_match"),
         (F.substring("_la", 1, 1) == F.substring("_lb", 1, 1)).cast("double").alias("initial_match"),
-        (F.regexp_replace("_da", "^ect[.]", "") == F.regexp_replace("_db", "^ect[.]", "")).cast("double").alias("same_domain"),
+        (F.substring_index("_da", ".", -2) == F.substring_index("_db", ".", -2)).cast("double").alias("same_domain"),
         (_internal(F.col("_da"), domain) + _internal(F.col("_db"), domain)).cast("double").alias("internal_count"),
         (
             F.size(F.array_intersect("_ga", "_gb")) / F.greatest(F.size(F.array_union("_ga", "_gb")), F.lit(1))
@@ -103,6 +103,11 @@ def labelled_pairs(labels: DataFrame) -> DataFrame:
     return labels.dropDuplicates(["pair_id"]).select("pair_id", "address_a", "address_b", "same_person")
 
 
+def held_out() -> Column:
+    """Whether a labelled pair is kept for testing."""
+    return F.col("pair_id") % HOLD_OUT_EVERY == 0
+
+
 def train_matcher(train: DataFrame, path: str, domain: str = DEFAULT_DOMAIN) -> PipelineModel:
     """Fit the matcher on labelled pairs and save it at ``path``."""
     data = pair_features(train, domain=domain).withColumn("label", F.col("same_person").cast("double"))
@@ -130,39 +135,38 @@ def score_pairs(pairs: DataFrame, model_path: str, a: str = "address_a", b: str
 def matcher_report(labels: DataFrame, model_path: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Train on the kept pairs, save, reload and score the held-out pairs."""
     pairs = labelled_pairs(labels)
-    held_out = F.col("pair_id") % HOLD_OUT_EVERY == 0
-    train_matcher(pairs.where(~held_out), model_path, domain)
-    return score_pairs(pairs.where(held_out), model_path, domain=domain).select("pair_id", "probability", "predicted")
-
-
-def _blocking_keys(addresses: DataFrame) -> DataFrame:
-    """``email_address, key``: the keys under which an address meets others."""
-    local = _local(F.col("email_address"))
-    letters = F.regexp_replace(local, "[^a-z0-9]", "")
-    last = _last_token(local)
-    keys = F.array_distinct(
-        F.filter(
-            F.array(
-                F.concat(F.lit("l:"), letters),
-                F.when(F.length(last) >= 3, F.concat(F.lit("l:"), last)),
-                F.when(~local.rlike("[._-]") & (F.length(letters) >= 4), F.concat(F.lit("l:"), F.substring(letters, 2, 1 << 20))),
-            ),
-            lambda k: k.isNotNull(),
-        )
-    )
-    return addresses.select("email_address", F.explode(keys).alias("key"))
+    train_matcher(pairs.where(~held_out()), model_path, domain)
+    return score_pairs(pairs.where(held_out()), model_path, domain=domain).select("pair_id", "probability", "predicted")
 
 
 def candidate_links(addresses: DataFrame) -> DataFrame:
-    """Each address paired with the representative (least address) of every key it holds."""
-    keyed = _blocking_keys(addresses)
-    reps = keyed.groupBy("key").agg(F.min("email_address").alias("representative"))
-    return (
-        keyed.join(reps, "key")
-        .where(F.col("email_address") != F.col("representative"))
-        .select("email_address", "representative")
-        .distinct()
+    """``email_address, representative``: the pairs to score, at most a few for each address.
+
+    A spelling is the letters of the local part, or all of it if there are none. No pair is lost to a
+    common surname: every spelling meets every abbreviation of itself that
+    occurs, whichever other spellings share it.
+    """
+    local = _local(F.col("email_address"))
+    names = F.split(F.coalesce(F.nullif(F.btrim(F.regexp_replace(local, "[^a-z]+", " ")), F.lit("")), local), " ")
+    spelt = addresses.select("email_address", F.array_join(names, "").alias("spelling"), names.alias("names"))
+    first = F.min(F.struct("email_address", "names")).alias("first")
+    spellings = spelt.groupBy("spelling").agg(first).select("spelling", "first.*")
+
+    same = spelt.join(spellings.select("spelling", F.col("email_address").alias("representative")), "spelling")
+    surname, full = F.element_at("names", -1), F.size("names") > 1
+    initialled = F.concat(F.substring(F.element_at("names", 1), 1, 1), surname)
+    shorter = F.array(
+        F.when(full, initialled),
+        F.when(full, F.concat(F.element_at("names", 1), surname)),
+        F.when(full, surname).otherwise(F.substring("spelling", 2, 1 << 20)),
     )
+    abbreviated = spellings.select("email_address", "spelling", F.explode(F.array_distinct(F.array_compact(shorter))).alias("short"))
+    shorts = spellings.select(F.col("spelling").alias("short"), F.col("email_address").alias("representative"))
+    beside = Window.partitionBy("_block").orderBy("spelling")
+    neighbours = spellings.where(full).withColumn("_block", initialled).withColumn("representative", F.lag("email_address").over(beside))
+    pair = ["email_address", "representative"]
+    found = same.select(*pair).union(abbreviated.join(shorts, "short").select(*pair)).union(neighbours.select(*pair))
+    return found.where("email_address != representative").distinct()
 
 
 def person_clusters(users: DataFrame, model_path: str, domain: str = DEFAULT_DOMAIN, components=None) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions.body import CHAIN_MARKER
 from mailyard.functions.dates import epoch_seconds
 from mailyard.schemas import EMAIL_COLUMNS
+from mailyard.session import materialize, run_dir
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -62,60 +69,113 @@ def subject_threads(emails: DataFrame) -> DataFrame:
     )
 
 
-def reply_latency(emails: DataFrame) -> DataFrame:
-    """For each reply, the latest earlier message of its thread by another sender.
-
-    A thread's rows are numbered in (date, source_folder descending) order
-    and cut into runs of one sender. The latest row strictly before the
-    reply's date sits just before the first row of that date. It is the
-    parent unless it has the reply's own sender (or key); then the parent is
-    the last row of the preceding run, which by construction has another
-    sender. Both lookups are equi-joins on (thread, position) and
-    (thread, run), so no pair of messages is ever enumerated.
-    """
-    threaded = with_thread(emails).select(
-        "thread", "sender", "date", "source_folder", "message_id", "subject"
-    )
-    order = Window.partitionBy("thread").orderBy(F.col("date"), F.col("source_folder").desc())
-    ranked = (
-        threaded.withColumn("pos", F.row_number().over(order))
-        .withColumn(
-            "_change",
-            F.when(F.lag("sender").over(order).eqNullSafe(F.col("sender")), F.lit(0)).otherwise(F.lit(1)),
-        )
-        .withColumn("run", F.sum("_change").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_next_run", F.lead("run").over(order))
-        .withColumn("first_pos", F.min("pos").over(Window.partitionBy("thread", "date")))
-    )
-    row = F.struct("source_folder", "sender", "date", "message_id", "run")
-    by_pos = ranked.select("thread", F.col("pos").alias("_pos"), row.alias("_prev"))
-    run_ends = ranked.where(F.col("_next_run").isNull() | (F.col("_next_run") != F.col("run"))).select(
-        "thread", F.col("run").alias("_run"), row.alias("_alt")
-    )
-    replies = ranked.where(F.ltrim(ascii_lower(F.col("subject"))).startswith("re:")).select(
-        "thread", "sender", "date", "source_folder", "message_id", (F.col("first_pos") - 1).alias("_pos")
+class Message(NamedTuple):
+    """What a reply's parent is chosen by; ``at`` and ``hour`` count from the epoch."""
+
+    thread: str
+    hour: int
+    at: int
+    source_folder: str
+    sender: str | None
+    message_id: str | None
+    is_reply: bool
+
+
+_MESSAGE = "thread string, hour long, at long, source_folder string, sender string, message_id string, is_reply boolean"
+_REPLY = "source_folder string, parent_folder string, thread string, latency_seconds long"
+
+
+def _can_answer(message: Message, latest: list[Message]) -> bool:
+    """Whether a reply by some sender with some key must pass over all of ``latest`` but not ``message``."""
+    if not latest:
+        return True
+    first = latest[0]
+    keys = {m.message_id for m in latest if m.sender != first.sender}
+    senders = {m.sender for m in latest if m.message_id != first.message_id}
+    return (message.sender != first.sender and len(keys) < 2 and message.message_id not in keys) or (
+        message.message_id != first.message_id and len(senders) < 2 and message.sender not in senders
     )
-    with_prev = replies.join(by_pos, ["thread", "_pos"], "inner")
-    joined = with_prev.withColumn("_run", F.col("_prev.run") - 1).join(run_ends, ["thread", "_run"], "left")
-
-    def usable(c: str) -> Column:
-        return (
-            F.col(c).isNotNull()
-            & ~F.col(f"{c}.sender").eqNullSafe(F.col("sender"))
-            & ~F.col(f"{c}.message_id").eqNullSafe(F.col("message_id"))
-        )
 
-    parent = F.when(usable("_prev"), F.col("_prev")).when(usable("_alt"), F.col("_alt"))
-    return (
-        joined.withColumn("_parent", parent)
-        .where(F.col("_parent").isNotNull())
-        .select(
-            "source_folder",
-            F.col("_parent.source_folder").alias("parent_folder"),
-            "thread",
-            (epoch_seconds(F.col("date")) - epoch_seconds(F.col("_parent.date"))).cast("long").alias("latency_seconds"),
-        )
+
+def _with_latest(message: Message, latest: list[Message]) -> list[Message]:
+    """``latest`` (newest first) after one more message: at most five that can be a later reply's parent."""
+    kept = [message]
+    for earlier in latest:
+        if _can_answer(earlier, kept):
+            kept.append(earlier)
+    return kept
+
+
+def _by_hour(step: Callable[[Iterator[Message]], Iterator[tuple]], schema: str, messages: DataFrame, *keys: str) -> DataFrame:
+    """Run ``step`` over the messages of each task, oldest first within thread and hour; ``keys`` stay together."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (Message(*row) for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for found in batched(step(rows), 10_000):
+            types = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_()}
+            columns = zip(zip(*found, strict=True), schema.split(", "), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, types[f.split()[1]]) for c, f in columns], names)
+
+    # The greatest folder comes first, so that of messages at one time the smallest counts as the newest.
+    order = ["thread", "hour", "at", F.col("source_folder").desc()]
+    return messages.repartition(*keys).sortWithinPartitions(*order).mapInArrow(run, schema)
+
+
+def _hour_ends(messages: Iterator[Message]) -> Iterator[Message]:
+    """The possible parents that each hour of a thread leaves."""
+    for _, hour in groupby(messages, itemgetter(0, 1)):
+        latest: list[Message] = []
+        for message in hour:
+            latest = _with_latest(message, latest)
+        yield from latest
+
+
+def _hour_starts(ends: Iterator[Message]) -> Iterator[Message]:
+    """The possible parents from before each hour, marked with that hour."""
+    for _, thread in groupby(ends, itemgetter(0)):
+        latest: list[Message] = []
+        for number, hour in groupby(thread, itemgetter(1)):
+            yield from (m._replace(hour=number, is_reply=False) for m in latest)
+            for message in hour:
+                latest = _with_latest(message, latest)
+
+
+def _answered(messages: Iterator[Message]) -> Iterator[tuple]:
+    for _, hour in groupby(messages, itemgetter(0, 1)):
+        latest: list[Message] = []
+        for _, same_time in groupby(hour, itemgetter(2)):
+            before = latest
+            for m in same_time:
+                if m.is_reply:
+                    parent = next((p for p in before if p.sender != m.sender and p.message_id != m.message_id), None)
+                    if parent:
+                        yield m.source_folder, parent.source_folder, m.thread, m.at - parent.at
+                latest = _with_latest(m, latest)
+
+
+def reply_latency(emails: DataFrame) -> DataFrame:
+    """For each reply, the latest earlier message of its thread by another sender and with another key.
+
+    Of messages at the same time, the smallest ``source_folder`` counts. A
+    missing sender or key equals only another missing one.
+
+    Whoever replies, the parent is among at most five latest messages, so a
+    thread can be cut into hours: each hour leaves its five, they are carried
+    forward over the hours, and every hour then answers its own replies. A
+    subject that much of the mail shares is spread over as many tasks as it
+    has hours. The few columns needed are written to the shared folder first,
+    because they are read twice.
+    """
+    at = epoch_seconds(F.col("date"))
+    is_reply = F.coalesce(ascii_lower(F.col("subject")).rlike(r"^\s*re:"), F.lit(False))
+    threaded = with_thread(emails).where("date is not null").select(
+        "thread", F.floor(at / 3600).alias("hour"), at.cast("long").alias("at"), "source_folder", "sender", "message_id", is_reply.alias("is_reply")
     )
+    messages = materialize(threaded, f"{run_dir(emails.sparkSession, 'reply_latency')}/messages")
+    ends = _by_hour(_hour_ends, _MESSAGE, messages, "thread", "hour")
+    starts = _by_hour(_hour_starts, _MESSAGE, ends, "thread")
+    return _by_hour(_answered, _REPLY, messages.unionByName(starts), "thread", "hour")
 
 
 def quoted_messages(emails: DataFrame) -> DataFrame:

@@ -700,8 +700,8 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """
     work = run_dir(spark, "identity_clusters")
     model = f"{work}/model"
-    I.train_matcher(I.labelled_pairs(MailTables(spark, root).identity_labels), model)
-    users = Ingest(spark, root).users
+    I.train_matcher(I.labelled_pairs(MailTables(spark, root).identity_labels).where(~I.held_out()), model)
+    users = materialize(Ingest(spark, root).users, f"{work}/users")
     persons = I.person_clusters(users, model, components=G.connected_components)
     sizes = persons.groupBy("person").agg(F.count("*").alias("person_addresses"))
     return users.join(persons, "email_address").join(sizes, "person").select(

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailyard.operators import identity as I
+from mailyard.operators.graph import connected_components as connected_correspondents
 
 
 @pytest.fixture(scope="module")
@@ -25,3 +26,34 @@ def test_matcher_ignores_address_order(spark, labels, scratch):
     a = I.score_pairs(pairs, f"{scratch}/model").select("pair_id", F.col("probability").alias("p"))
     b = I.score_pairs(swapped, f"{scratch}/model").select("pair_id", F.col("probability").alias("q"))
     assert a.join(b, "pair_id").agg(F.max(F.abs(F.col("p") - F.col("q")))).first()[0] <= 0.01
+
+
+def test_persons_meet_whoever_shares_their_surname(spark, labels, scratch):
+    I.train_matcher(I.labelled_pairs(labels).where(~I.held_out()), f"{scratch}/model")
+    # Made-up addresses; the first sorts before all others with its surname.
+    names = ["alan.smith", "john.smith", "jsmith", "JOHN.SMITH", "mary.jones", "..."]
+    users = spark.createDataFrame([(f"{name}@corp.example",) for name in names] + [(None,)], "email_address string")
+    found = I.person_clusters(users, f"{scratch}/model", components=connected_correspondents)
+    person = {r.email_address.split("@")[0]: r.person for r in found.collect()}
+    assert set(person) == set(names)
+    assert person["john.smith"] == person["jsmith"] == person["JOHN.SMITH"]
+    assert len({person[name] for name in ("alan.smith", "john.smith", "mary.jones", "...")}) == 4
+
+
+def test_labelled_persons_are_compared(spark, labels):
+    same = I.labelled_pairs(labels).where("same_person and address_a != address_b")
+    addresses = same.select(F.col("address_a").alias("email_address")).union(same.select("address_b")).distinct()
+    links = I.candidate_links(addresses)
+    linked = {frozenset(r) for r in links.collect()}
+    groups = {}
+
+    def root(x):
+        while groups.get(x, x) != x:
+            x = groups[x]
+        return x
+
+    for a, b in linked:
+        groups[root(a)] = root(b)
+    pairs = [(r.address_a, r.address_b) for r in same.collect()]
+    assert sum(root(a) == root(b) for a, b in pairs) >= 0.9 * len(pairs)
+    assert len(linked) <= 5 * addresses.count()
