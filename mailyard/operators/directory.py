@@ -107,11 +107,6 @@ def message_users(emails: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     )
 
 
-def landing_users(emails: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
-    """Landing users in the three-column interchange layout."""
-    return message_users(emails, domain).select("email_address", "user_name", "is_employee")
-
-
 def employee_flags(landing: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """``email_address, is_employee`` per distinct landing address."""
     return (

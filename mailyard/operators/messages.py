@@ -109,6 +109,13 @@ def parsed_messages(files: DataFrame) -> DataFrame:
     ``reject_reason`` is NULL for accepted files. This is the one projection
     that :func:`emails_table`, :func:`rejects` and the quality reports share.
     Columns of ``files`` other than ``path`` and ``content`` pass through.
+
+    Only the columns that a caller uses are computed: a count of senders
+    decodes no body. A filter on ``reject_reason`` stays above the parse,
+    because the reason is tied to the partition number, which Spark does not
+    move filters through. Pushed down, it would be rewritten in terms of the
+    parsing expressions, and every file would be split once per header that
+    the reason reads.
     """
     extra = _extra(files)
     df = _body(_with_fields(_split(files)))
@@ -131,7 +138,7 @@ def parsed_messages(files: DataFrame) -> DataFrame:
         .when(F.col("_multipart"), F.lit("multipart"))
         .when(F.col("date").isNull(), F.lit("bad_date"))
     )
-    return _settled(df.select(
+    return df.select(
         "path",
         *extra,
         "content_bytes",
@@ -153,22 +160,8 @@ def parsed_messages(files: DataFrame) -> DataFrame:
         (F.col("chain_count") > 0).alias("is_chain"),
         "chain_count",
         F.col("path").alias("source_folder"),
-        reason.alias("reject_reason"),
-    ))
-
-
-def _settled(parsed: DataFrame) -> DataFrame:
-    """The parsed rows behind a node that filters are not pushed through.
-
-    A filter on a derived column such as ``reject_reason`` would otherwise
-    be pushed below the parse and rewritten in terms of the raw parsing
-    expressions, which filters evaluate without common-subexpression
-    elimination: every file would be decoded and split once per header the
-    condition reads. Re-emitting each row from a one-element array keeps
-    the parse one projection, evaluated once per file, with filters above it.
-    """
-    row = F.struct(*[F.col(c) for c in parsed.columns])
-    return parsed.select(F.inline(F.array(row)))
+        F.when(F.spark_partition_id() >= 0, reason).alias("reject_reason"),
+    )
 
 
 def emails_table(files: DataFrame) -> DataFrame:

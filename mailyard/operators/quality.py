@@ -46,6 +46,26 @@ def check_primary_key(emails: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_reasons(emails: DataFrame) -> DataFrame:
+    """``emails`` with ``reason``: why a row would fail the load checks, NULL for rows that load.
+
+    ``null_<column>`` names the first required column that is NULL. Of the
+    other rows with one key, the one with the smallest ``source_folder``
+    loads and the rest are ``repeated_key``.
+    """
+    nulls = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in EMAILS_REQUIRED]
+    marked = emails.withColumn("reason", F.coalesce(*nulls))
+    repeated = (
+        marked.where("reason is null")
+        .groupBy("message_id")
+        .agg(F.min("source_folder").alias("_first"), F.count("*").alias("_rows"))
+        .where("_rows > 1")
+        .drop("_rows")
+    )
+    again = F.when(F.col("source_folder") != F.col("_first"), F.lit("repeated_key"))
+    return marked.join(repeated, "message_id", "left").select(*emails.columns, F.coalesce("reason", again).alias("reason"))
+
+
 def integrity_report(emails: DataFrame, users: DataFrame) -> DataFrame:
     """All checks as ``check_name, violations`` rows."""
     nulls = check_not_null(emails, users).select(

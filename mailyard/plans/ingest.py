@@ -3,9 +3,9 @@
 Archive deliveries take the same parse after their members are expanded;
 an archive that does not read to its end becomes one reject named after it.
 
-``Ingest`` derives each stage lazily from the raw tables and keeps it, so a
-job that needs emails and users parses the tree once in its plan. Spark
-reuses the one shuffle of the scan (``ReusedExchange``) across branches.
+``Ingest`` derives each stage lazily from the raw tables. A job that reads
+the parse in several branches calls ``written`` with the columns it needs, so
+that the tree is read and parsed once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mailyard.operators import directory as U
 from mailyard.operators import messages as M
-from mailyard.schemas import DEFAULT_DOMAIN
+from mailyard.schemas import DEFAULT_DOMAIN, EMAIL_COLUMNS, EMAILS
 from mailyard.session import materialize, run_dir
 from mailyard.sources import archives as A
 from mailyard.sources import mailbox as S
@@ -36,14 +36,18 @@ class Ingest:
         self.tables = MailTables(spark, root)
         self.domain = domain
 
-    def written(self, job: str) -> "Ingest":
-        """Write the parse once for a job that reads it in several branches.
+    def written(self, job: str, *unused: str) -> "Ingest":
+        """Write the accepted and rejected messages once for a job that reads them in several branches.
 
         Without this, each branch of a plan (emails, users, landing users)
-        scans and parses the files again; with it, every branch reads the
-        written table. Call before any derived stage is used.
+        scans and parses the files again. Columns that the job has no use for,
+        such as ``body``, are named in ``unused``: they are neither parsed nor
+        written, and read as NULL. Call before any derived stage is used.
         """
-        self.parsed = materialize(self.parsed, f"{run_dir(self.spark, job)}/parsed")
+        emails = self.parsed.select("path", "reject_reason", *[c for c in EMAIL_COLUMNS if c not in unused])
+        written = materialize(emails, f"{run_dir(self.spark, job)}/parsed")
+        types = {f.name: f.dataType for f in EMAILS}
+        self.parsed = written.withColumns({c: F.lit(None).cast(types[c]) for c in unused})
         return self
 
     @cached_property
@@ -101,11 +105,6 @@ class Ingest:
             F.col("archive_name").alias("path"), F.lit(CORRUPT_ARCHIVE).alias("reason")
         )
 
-    @cached_property
-    def archive_rejects(self) -> DataFrame:
-        """Rejected archive members and unreadable archives, as ``path, reason``."""
-        return M.rejects(self.archive_parsed).unionByName(self.corrupt_archives)
-
     @cached_property
     def archive_landing_users(self) -> DataFrame:
         return U.message_users(self.archive_emails, self.domain)

@@ -29,10 +29,16 @@ from mailyard.schemas import DEFAULT_DOMAIN
 from mailyard.session import materialize, run_dir
 from mailyard.sources import archives as A
 from mailyard.sources import interchange as C
+from mailyard.sources.mailbox import is_message_path
 from mailyard.streaming import mail_stream as W
 from mailyard.tables import MailTables
 
 
+# What a report on headers alone leaves unread.
+_BODY = ("body",)
+_FROM_BODY = ("body", "is_forwarded", "is_chain", "chain_count")
+
+
 # --- scanning and parsing -------------------------------------------------
 
 
@@ -145,13 +151,12 @@ def total_emails(spark: SparkSession, root: str) -> DataFrame:
 def _published(spark: SparkSession, root: str, job: str) -> Warehouse:
     """Write this run's emails and users and publish the dev views over them."""
     work = run_dir(spark, job)
-    ing = Ingest(spark, root).written(job)
-    ing.emails.write.parquet(f"{work}/emails")
-    ing.users.write.parquet(f"{work}/users")
+    emails = materialize(Ingest(spark, root).emails, f"{work}/emails")
+    U.users_table(U.message_users(emails)).write.parquet(f"{work}/users")
     wh = Warehouse(spark, f"{work}/warehouse")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.dev} LOCATION '{work}/warehouse/{wh.dev}'")
     wh.publish_views(f"parquet.`{work}/emails`", f"parquet.`{work}/users`")
-    wh.published_tables = (spark.read.parquet(f"{work}/emails"), spark.read.parquet(f"{work}/users"))
+    wh.published_tables = (emails, spark.read.parquet(f"{work}/users"))
     return wh
 
 
@@ -188,7 +193,7 @@ def employee_email_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def percent_internal(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root).written("percent_internal")
+    ing = Ingest(spark, root).written("percent_internal", *_FROM_BODY)
     return R.percent_internal(R.employee_email_totals(ing.emails, ing.users))
 
 
@@ -199,7 +204,7 @@ def results_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def internal_share_by_month(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root).written("internal_share_by_month")
+    ing = Ingest(spark, root).written("internal_share_by_month", *_BODY)
     return R.internal_share_by_month(ing.emails, ing.users)
 
 
@@ -216,22 +221,22 @@ def mailbox_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root).written("check_not_null")
+    ing = Ingest(spark, root).written("check_not_null", *_BODY)
     return Q.check_not_null(ing.emails, ing.landing_users)
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root).written("check_primary_key")
+    ing = Ingest(spark, root).written("check_primary_key", *_FROM_BODY)
     return Q.check_primary_key(ing.emails, ing.users)
 
 
 def orphan_senders(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root).written("orphan_senders")
+    ing = Ingest(spark, root).written("orphan_senders", *_FROM_BODY)
     return R.orphan_senders(ing.emails, ing.users)
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root).written("integrity_report")
+    ing = Ingest(spark, root).written("integrity_report", *_BODY)
     return Q.integrity_report(ing.emails, ing.users)
 
 
@@ -281,11 +286,11 @@ def first_contact_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_sender_activity(spark: SparkSession, root: str) -> DataFrame:
-    return E.monthly_sender_activity(Ingest(spark, root).emails)
+    return E.monthly_sender_activity(Ingest(spark, root).written("monthly_sender_activity", *_BODY).emails)
 
 
 def subject_threads(spark: SparkSession, root: str) -> DataFrame:
-    return T.subject_threads(Ingest(spark, root).emails)
+    return T.subject_threads(Ingest(spark, root).written("subject_threads", *_BODY).emails)
 
 
 def reply_latency(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +344,7 @@ def connected_correspondents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shortest_hops(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root).written("shortest_hops")
+    ing = Ingest(spark, root).written("shortest_hops", *_FROM_BODY)
     top = R.top_senders(ing.emails, 1).first()
     return G.shortest_hops(E.recipient_edges(ing.emails), top.sender if top else None)
 
@@ -366,7 +371,7 @@ def staff_without_mail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_internal_addresses(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root)
+    ing = Ingest(spark, root).written("unknown_internal_addresses", *_FROM_BODY)
     return O.unknown_internal_addresses(ing.landing_users, ing.tables.staff_roster, ing.tables.mailing_lists)
 
 
@@ -380,7 +385,7 @@ def users_by_department(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employee_estimate_without_lists(spark: SparkSession, root: str) -> DataFrame:
-    ing = Ingest(spark, root).written("employee_estimate_without_lists")
+    ing = Ingest(spark, root).written("employee_estimate_without_lists", *_FROM_BODY)
     return O.employee_estimate_without_lists(ing.users, ing.tables.mailing_lists)
 
 
@@ -434,21 +439,18 @@ class ControlTotalError(RuntimeError):
 def ingest_mailbox_tree(spark: SparkSession, root: str) -> DataFrame:
     """Parse the tree into landing emails, users and rejects, with a control total.
 
-    Raises :class:`ControlTotalError` when message files differ from
-    emails plus rejects.
+    Raises :class:`ControlTotalError` when the distinct message paths listed
+    differ in number from emails plus rejects.
     """
     ing = Ingest(spark, root)
     work = run_dir(spark, "ingest_mailbox_tree")
     parsed = materialize(ing.parsed, f"{work}/parsed")
     emails = M.accepted(parsed)
     landed = _land(spark, "ingest_mailbox_tree", emails, U.message_users(emails), M.rejects(parsed))
-    totals = parsed.agg(
-        F.count("*").alias("files"),
-        F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("accepted"),
-    ).first()
+    listed = ing.tables.mail_files.where(is_message_path(F.col("path"))).select("path").distinct().count()
     written = landed["emails"].count() + landed["rejects"].count()
-    if totals.files != written:
-        raise ControlTotalError(f"{totals.files} message files but {written} emails and rejects")
+    if listed != written:
+        raise ControlTotalError(f"{listed} message files but {written} emails and rejects")
     return landed["emails"]
 
 
@@ -460,48 +462,66 @@ def archive_tree_consistency(spark: SparkSession, root: str) -> DataFrame:
 # --- the warehouse -------------------------------------------------------------
 
 
-def _fresh_warehouse(spark: SparkSession, job: str) -> Warehouse:
-    """A new, empty warehouse for one run, with its own layer names."""
+def open_warehouse(spark: SparkSession, job: str, location: str | None = None, prefix: str | None = None) -> Warehouse:
+    """The standing warehouse at ``location``, created if absent; without a location, a new one for this run."""
     work = run_dir(spark, job)
-    return Warehouse(spark, f"{work}/warehouse", f"{job}_{work.rsplit('/', 1)[-1][:8]}_")
+    return Warehouse(spark, location or f"{work}/warehouse", prefix or f"{job}_{work.rsplit('/', 1)[-1][:8]}_").create()
 
 
-def _land_tree(wh: Warehouse, ing: Ingest) -> None:
-    wh.create()
+def _load(wh: Warehouse, root: str, job: str, domain: str) -> tuple[DataFrame, bool]:
+    """Land the tree's ingest, check it and promote it if clean."""
+    ing = Ingest(wh.spark, root, domain).written(job)
     wh.land(ing.emails, ing.landing_users, ing.rejects)
+    return wh.check_and_promote()
 
 
-def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Create the layers, land the tree's ingest, check it and promote if clean."""
-    wh = _fresh_warehouse(spark, "load_warehouse")
-    _land_tree(wh, Ingest(spark, root))
-    checks, _ = wh.check_and_promote()
-    return checks
+def load_warehouse(
+    spark: SparkSession, root: str, location: str | None = None, prefix: str | None = None, domain: str = DEFAULT_DOMAIN
+) -> DataFrame:
+    """Create the layers if absent, land the tree's ingest, check it and promote if clean."""
+    return _load(open_warehouse(spark, "load_warehouse", location, prefix), root, "load_warehouse", domain)[0]
 
 
-def promote_tables(spark: SparkSession, root: str) -> DataFrame:
+def promote_tables(
+    spark: SparkSession, root: str, location: str | None = None, prefix: str | None = None, domain: str = DEFAULT_DOMAIN
+) -> DataFrame:
     """Promote landing to source only when every check passes; report the tables."""
-    wh = _fresh_warehouse(spark, "promote_tables")
-    _land_tree(wh, Ingest(spark, root))
-    _, promoted = wh.check_and_promote()
+    wh = open_warehouse(spark, "promote_tables", location, prefix)
+    _, promoted = _load(wh, root, "promote_tables", domain)
     return wh.source_report(promoted)
 
 
-def refresh_warehouse(spark: SparkSession, root: str, prefix: str | None = None, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+def clean_and_promote(
+    spark: SparkSession, root: str, location: str | None = None, prefix: str | None = None, domain: str = DEFAULT_DOMAIN
+) -> DataFrame:
+    """Move messages that would fail the load checks to quarantine, then promote the rest.
+
+    Raw mail files the same message in several mailboxes, and a repeated key
+    blocks every load. One row per table, view or quarantine reason: ``layer,
+    name, rows``.
+    """
+    wh = open_warehouse(spark, "clean_and_promote", location, prefix)
+    ing = Ingest(spark, root, domain).written("clean_and_promote")
+    wh.land(ing.emails, ing.landing_users, ing.rejects)
+    return wh.clean_and_promote()
+
+
+def refresh_warehouse(
+    spark: SparkSession, root: str, prefix: str | None = None, domain: str = DEFAULT_DOMAIN, location: str | None = None
+) -> DataFrame:
     """The whole refresh: ingest tree and archives, load, check, promote, report.
 
     Returns one row per stage with its row count. The results summary is
     written to the dev layer only after a promotion.
     """
     work = run_dir(spark, "refresh_warehouse")
-    wh = Warehouse(spark, f"{work}/warehouse", prefix or f"refresh_{work.rsplit('/', 1)[-1][:8]}_")
+    wh = open_warehouse(spark, "refresh_warehouse", location, prefix)
     ing = Ingest(spark, root, domain)
     parsed = materialize(ing.parsed, f"{work}/parsed")
     ing.archive_members = materialize(ing.archive_members, f"{work}/members")
     archive_parsed = materialize(ing.archive_parsed, f"{work}/archive_parsed")
     emails = M.accepted(parsed).unionByName(M.accepted(archive_parsed))
     rejects = M.rejects(parsed).unionByName(M.rejects(archive_parsed)).unionByName(ing.corrupt_archives)
-    wh.create()
     wh.land(emails, U.message_users(emails, domain), rejects)
     checks, promoted = wh.check_and_promote()
     if promoted:
@@ -519,20 +539,20 @@ def refresh_warehouse(spark: SparkSession, root: str, prefix: str | None = None,
     return spark.createDataFrame(list(counts.items()), "stage string, rows bigint")
 
 
-def upsert_users(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the archive delivery's landing users into the tree's directory.
+def upsert_users(spark: SparkSession, root: str, location: str | None = None, prefix: str | None = None) -> DataFrame:
+    """Merge the archive delivery's landing users into the standing directory.
 
-    The directory is a catalog table; the merge writes a new version from
-    the directory plus the new rows and repoints the table, so a failed
-    merge leaves the old version and a second merge of the same rows
-    changes nothing.
+    An empty directory is first filled from the mailbox tree. The merge
+    writes a new version from the directory plus the new rows and repoints
+    the table, so a failed merge leaves the old version and a second merge of
+    the same rows changes nothing.
     """
     ing = Ingest(spark, root)
-    wh = _fresh_warehouse(spark, "upsert_users")
-    wh.create()
+    wh = open_warehouse(spark, "upsert_users", location, prefix)
     table = f"{wh.source}.users"
-    wh.replace_table("users", ing.users)
-    wh.replace_table("users", U.upsert_users(wh.table(table), ing.archive_landing_users))
+    if wh.table(table).isEmpty():
+        wh.replace_tables({"users": ing.users})
+    wh.replace_tables({"users": U.upsert_users(wh.table(table), ing.archive_landing_users)})
     return wh.table(table)
 
 
@@ -575,8 +595,8 @@ def export_interchange_csv(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(list(rows.items()), "table_name string, rows bigint")
 
 
-def _legacy(spark: SparkSession, root: str) -> DataFrame:
-    return L.legacy_records(MailTables(spark, root).legacy_exports)
+def _legacy(spark: SparkSession, root: str, kind: str = "emails") -> DataFrame:
+    return L.legacy_records(MailTables(spark, root).legacy_exports.where(F.col("kind") == kind))
 
 
 def load_emails_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -590,7 +610,7 @@ def load_emails_csv(spark: SparkSession, root: str) -> DataFrame:
 def load_users_csv(spark: SparkSession, root: str) -> DataFrame:
     """Typed legacy users; records that do not fit are written to rejects."""
     work = run_dir(spark, "load_users_csv")
-    typed = materialize(L.typed_users(_legacy(spark, root)), f"{work}/typed")
+    typed = materialize(L.typed_users(_legacy(spark, root, "users")), f"{work}/typed")
     L.record_rejects(typed).write.parquet(f"{work}/rejects")
     return L.loaded_users(typed)
 
@@ -613,21 +633,21 @@ def load_legacy_exports(spark: SparkSession, root: str) -> DataFrame:
     return L.file_totals(exports, typed)
 
 
-def merge_legacy_emails(spark: SparkSession, root: str) -> DataFrame:
-    """Merge legacy emails into the curated emails table, in place.
+def merge_legacy_emails(spark: SparkSession, root: str, location: str | None = None, prefix: str | None = None) -> DataFrame:
+    """Merge legacy emails into the standing curated emails table.
 
-    The curated table is a catalog table; the merge writes a new version
-    (current rows plus legacy keys it lacks) and repoints the table, so a
-    rerun merges into the merged table and changes nothing.
+    An empty table is first filled from the mailbox tree. The merge writes a
+    new version (current rows plus legacy keys it lacks) and repoints the
+    table, so a rerun merges into the merged table and changes nothing.
     """
-    ing = Ingest(spark, root)
-    wh = _fresh_warehouse(spark, "merge_legacy_emails")
-    wh.create()
+    wh = open_warehouse(spark, "merge_legacy_emails", location, prefix)
     wh.add_origin_column()
-    wh.replace_table("emails", ing.emails.withColumn("origin", F.lit("tree")))
-    legacy = L.loaded_emails(L.typed_emails(_legacy(spark, root)))
     table = f"{wh.source}.emails"
-    wh.replace_table("emails", L.merge_legacy(wh.table(table), legacy))
+    if wh.table(table).isEmpty():
+        wh.replace_tables({"emails": Ingest(spark, root).emails.withColumn("origin", F.lit("tree"))})
+    legacy = L.loaded_emails(L.typed_emails(_legacy(spark, root)))
+    current = wh.table(table).withColumn("origin", F.coalesce("origin", F.lit("tree")))
+    wh.replace_tables({"emails": L.merge_legacy(current, legacy)})
     return wh.table(table)
 
 
@@ -639,44 +659,45 @@ def legacy_current_diff(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming ---------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    work = run_dir(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, target: str | None) -> tuple[str, str]:
+    """Output and progress of a streaming job: below ``target``, where a later run resumes, or in a new folder."""
+    work = target or run_dir(spark, job)
     return f"{work}/out", f"{work}/checkpoint"
 
 
-def stream_ingest_mail(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_mail(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Ingest landed files as a stream; the emails table as of the last batch."""
-    sink, checkpoint = _stream_dirs(spark, "stream_ingest_mail")
+    sink, checkpoint = _stream_dirs(spark, "stream_ingest_mail", target)
     W.ingest_stream(W.mail_file_stream(spark, root), sink, checkpoint)
     return W.current_emails(spark, sink)
 
 
-def stream_sender_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_sender_daily_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Messages per sender and UTC day over the streamed emails table.
 
     Counts follow each path's newest version, so a re-landed file moves its
     count and a late file still counts.
     """
-    sink, checkpoint = _stream_dirs(spark, "stream_sender_daily_counts")
+    sink, checkpoint = _stream_dirs(spark, "stream_sender_daily_counts", target)
     W.ingest_stream(W.mail_file_stream(spark, root), sink, checkpoint)
     emails = W.current_emails(spark, sink)
     return emails.groupBy("sender", F.to_date("date").alias("day")).agg(F.count("*").alias("messages"))
 
 
-def stream_dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "stream_dedupe_messages")
+def stream_dedupe_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream_dedupe_messages", target)
     W.dedupe_stream(W.mail_file_stream(spark, root), sink, checkpoint)
     return W.first_arrivals_table(spark, sink)
 
 
-def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "stream_late_arrivals")
+def stream_late_arrivals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream_late_arrivals", target)
     W.run_batches(W.late_arrivals(W.mail_file_stream(spark, root)), sink, checkpoint, "complete")
     return W.last_batch(spark, sink, "mailbox string, arrivals bigint, late bigint, max_lag_seconds bigint")
 
 
-def stream_hourly_forwards(spark: SparkSession, root: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "stream_hourly_forwards")
+def stream_hourly_forwards(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream_hourly_forwards", target)
     W.run_batches(W.hourly_forwards(W.mail_file_stream(spark, root)), sink, checkpoint, "complete")
     return W.last_batch(spark, sink, "window_start timestamp, messages bigint, forwards bigint, chains bigint")
 

@@ -4,17 +4,19 @@ Landing holds what an ingest produced, unchecked. Source is replaced from
 landing only after the not-null and primary-key checks pass. Dev holds the
 published views over source.
 
-Promotion writes both new source tables to fresh versioned folders first
-and then repoints the two catalog tables with ``ALTER TABLE ... SET
-LOCATION``, a metadata change. A failure while writing leaves source
-exactly as it was, so neither table is ever promoted alone, and a rerun
-simply writes new versions.
+Promotion writes the new source tables to fresh versioned folders, then names
+the new versions in the properties of the source database: one metadata
+change for all tables. Last, the catalog tables are pointed at these versions.
+A failure while writing leaves source exactly as it was; a stop between the
+last steps is made good when the warehouse is next opened.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from mailyard.operators import directory as U
 from mailyard.operators import quality as Q
 from mailyard.schemas import EMAILS, USERS
+from mailyard.session import materialize
 
 LANDING_REJECTS_DDL = "path STRING, reason STRING"
 
@@ -32,6 +35,10 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+class LoadCheckError(RuntimeError):
+    """Landing users or cleaned emails fail the load checks."""
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -63,8 +70,18 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.landing}.rejects ({LANDING_REJECTS_DDL}) USING parquet"
         )
+        self._point_at_versions()
         return self
 
+    def _point_at_versions(self) -> None:
+        """Point every source table at the version that the source database names."""
+        described = self.spark.sql(f"DESCRIBE DATABASE EXTENDED {self.source}").where("info_name = 'Properties'").first()
+        versions = re.findall(r"\((\w+)_version,\s*(\w+)\)", described.info_value if described else "")
+        for name, version in versions:
+            path = f"{self.location.rstrip('/')}/{self.source}/{name}_{version}"
+            self.spark.sql(f"ALTER TABLE {self.source}.{name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(f"{self.source}.{name}")
+
     def add_origin_column(self) -> None:
         """Give source emails an ``origin`` column telling where each row came from."""
         if "origin" not in self.spark.table(f"{self.source}.emails").columns:
@@ -85,46 +102,54 @@ class Warehouse:
         if rejects is not None:
             self.overwrite(rejects, f"{self.landing}.rejects")
 
-    def checks(self) -> DataFrame:
-        """The load gate over the landing tables, computed once."""
-        emails = self.table(f"{self.landing}.emails")
-        users = self.table(f"{self.landing}.users")
-        return self.spark.createDataFrame(load_checks(emails, users).collect(), CHECKS_SCHEMA)
-
-    def replace_table(self, name: str, df: DataFrame) -> None:
-        """Replace one source table by writing a new version and repointing it."""
-        self.replace_tables({name: df})
-
     def replace_tables(self, tables: dict[str, DataFrame]) -> None:
-        """Replace source tables together.
-
-        Every new version is written to its own folder before any table is
-        repointed, so a failure while writing leaves every table as it was.
-        """
+        """Replace source tables together or not at all."""
         version = uuid.uuid4().hex
-        base = self.location.rstrip("/")
-        paths = {}
         for name, df in tables.items():
-            cols = self.spark.table(f"{self.source}.{name}").columns
-            paths[name] = f"{base}/{self.source}/{name}_{version}"
-            df.select(*cols).write.mode("errorifexists").parquet(paths[name])
-        for name, path in paths.items():
-            self.spark.sql(f"ALTER TABLE {self.source}.{name} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(f"{self.source}.{name}")
-
-    def check_and_promote(self) -> tuple[DataFrame, bool]:
-        """Run the checks; replace source from landing only if all pass."""
-        checks = self.checks()
-        if checks.where(F.col("violations") > 0).isEmpty():
-            users = self.table(f"{self.landing}.users")
-            emails = self.table(f"{self.landing}.emails")
-            self.replace_tables({"users": U.users_table(users), "emails": emails})
-            return checks, True
-        return checks, False
-
-    def promote(self) -> bool:
-        """Replace source from landing if every check passes; report if it did."""
-        return self.check_and_promote()[1]
+            columns = self.spark.table(f"{self.source}.{name}").columns
+            missing = [F.lit(None).cast("string").alias(c) for c in columns if c not in df.columns]
+            path = f"{self.location.rstrip('/')}/{self.source}/{name}_{version}"
+            df.select("*", *missing).select(*columns).write.mode("errorifexists").parquet(path)
+        properties = ", ".join(f"'{name}_version' = '{version}'" for name in tables)
+        self.spark.sql(f"ALTER DATABASE {self.source} SET DBPROPERTIES ({properties})")
+        self._point_at_versions()
+
+    def check_and_promote(self, emails: DataFrame | None = None) -> tuple[DataFrame, bool]:
+        """Run the load checks; if all pass, replace source from landing and publish the dev views.
+
+        ``emails`` may stand in for the landing emails, such as those left after cleaning.
+        """
+        landed = self.table(f"{self.landing}.emails") if emails is None else emails
+        users = self.table(f"{self.landing}.users")
+        checks = self.spark.createDataFrame(load_checks(landed, users).collect(), CHECKS_SCHEMA)
+        clean = checks.where(F.col("violations") > 0).isEmpty()
+        if clean:
+            self.replace_tables({"users": U.users_table(users), "emails": landed})
+            self.publish_views()
+        return checks, clean
+
+    def clean_and_promote(self) -> DataFrame:
+        """Promote the landing emails that pass the checks; the others go to the quarantine table.
+
+        Returns ``layer, name, rows``. Raises :class:`LoadCheckError` if a
+        check fails even so, which leaves source as it was.
+        """
+        base = f"{self.location.rstrip('/')}/cleaned/{uuid.uuid4().hex}"
+        sorted_out = materialize(Q.quarantine_reasons(self.table(f"{self.landing}.emails")), base)
+        quarantined = sorted_out.where("reason is not null")
+        quarantined.write.mode("overwrite").saveAsTable(f"{self.landing}.quarantine")
+        checks, promoted = self.check_and_promote(sorted_out.where("reason is null").drop("reason"))
+        if not promoted:
+            failed = checks.where("violations > 0").collect()
+            raise LoadCheckError(", ".join(f"{r.check_name} {r.column_name}: {r.violations}" for r in failed))
+        views = [("dev", name, self.table(f"{self.dev}.{name}")) for name in ("emails_per_sender", "total_emails_sent")]
+        tables = [("source", name, df) for name, df in self.source_tables().items()]
+        counts = [
+            df.agg(F.count("*").alias("rows")).select(F.lit(layer).alias("layer"), F.lit(name).alias("name"), "rows")
+            for layer, name, df in tables + views
+        ]
+        reasons = quarantined.groupBy(F.col("reason").alias("name")).agg(F.count("*").alias("rows"))
+        return reduce(DataFrame.unionByName, counts, reasons.select(F.lit("quarantine").alias("layer"), "name", "rows"))
 
     def source_tables(self) -> dict[str, DataFrame]:
         return {name: self.table(f"{self.source}.{name}") for name in ("users", "emails")}

@@ -72,25 +72,6 @@ USERS = T.StructType(
 
 USERS_REQUIRED = ["email_address", "is_employee"]
 
-# Landing users keep the message they came from.
-LANDING_USERS = T.StructType(
-    [T.StructField("source_folder", T.StringType())] + USERS.fields
-)
-
-RAW = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
-
-REJECTS = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
 # Whitespace that Python's str.strip() removes from ASCII text: space, tab,
 # line feed, carriage return, vertical tab and form feed.
 STRIP_CHARS = " \t\n\r\x0b\x0c"

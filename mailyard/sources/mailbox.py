@@ -21,49 +21,55 @@ def is_message_path(path: Column) -> Column:
     return path.contains("/") & ~name.startswith(".")
 
 
-# Repeated paths are broadcast to every task when there are at most this many;
-# beyond that, the newest version per path is found with one full shuffle.
-BROADCAST_REPEATED_PATHS = 2_000_000
+# What is known of repeated paths is broadcast up to this many bytes; beyond
+# that, the newest version per path is found with one full shuffle.
+BROADCAST_BYTES = 256 << 20
 
 
 def _newest(files: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("modified", "content", "length")).alias("v")
-    return files.groupBy("path").agg(latest).select(
-        "path",
-        F.col("v.modified").alias("modified"),
-        F.col("v.length").alias("length"),
-        F.col("v.content").alias("content"),
-    )
+    others = [c for c in files.columns if c != "path"]
+    newest = F.max_by(F.struct(*others), F.struct("modified", "content")).alias("v")
+    return files.groupBy("path").agg(newest).select("path", "v.*").select(*files.columns)
 
 
-def current_files(mail_files: DataFrame) -> DataFrame:
-    """One row per path: its latest landed version.
+def current_files(files: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """One row per path: its latest landed version, with all columns of ``files``.
 
     The latest ``modified`` wins; among equal times the greatest content in
     byte order wins, so exact repeats collapse and the choice never depends
     on row order.
 
-    Most paths land once. Paths that land more than once are found from
-    the ``path`` column alone (a shuffle of path strings, not of file
-    bytes); when their number is within a checked bound they are broadcast,
-    files with a unique path pass through without any shuffle, and only the
-    repeated paths are grouped. Otherwise every file takes one shuffle on
-    ``path`` with map-side partial aggregation.
+    Most paths land once. Those that land more often, and their latest time,
+    are found from the two narrow columns and broadcast if they are small
+    enough; one scan of the files then drops the older versions, without a
+    shuffle. Only versions of one path with the same latest time are read
+    again and compared by content. Otherwise every file takes one shuffle.
     """
-    files = mail_files.select("path", "modified", "length", "content")
-    repeated = mail_files.groupBy("path").count().where(F.col("count") > 1).select("path")
-    n = repeated.count()
-    if n > BROADCAST_REPEATED_PATHS:
+    landings = files.groupBy("path", "modified").agg(F.count("*").alias("rows"))
+    repeated = (
+        landings.groupBy("path")
+        .agg(F.max(F.struct("modified", "rows")).alias("last"), F.sum("rows").alias("rows"))
+        .where("rows > 1")
+        .select("path", F.col("last.modified").alias("_latest"), F.col("last.rows").alias("_ties"))
+    )
+    size = repeated.agg(
+        F.coalesce(F.sum(F.octet_length("path") + 64), F.lit(0)).alias("bytes"), F.count_if(F.col("_ties") > 1).alias("tied")
+    ).first()
+    if size.bytes > broadcast_bytes:
         return _newest(files)
-    once = files.join(F.broadcast(repeated), "path", "left_anti")
     # Parsing is CPU-bound and runs in the scan's tasks. A large input has
     # far more splits than cores; a small one (a single file) may have one,
     # so it is spread round-robin over every core first.
-    cores = mail_files.sparkSession.sparkContext.defaultParallelism
-    if mail_files.rdd.getNumPartitions() < cores:
-        once = once.repartition(cores)
-    again = _newest(files.join(F.broadcast(repeated), "path", "left_semi"))
-    return once.unionByName(again)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    spread = files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+    if not size.bytes:
+        return spread
+    is_latest = F.col("modified").eqNullSafe(F.col("_latest"))
+    last = spread.join(F.broadcast(repeated), "path", "left").where(F.col("_ties").isNull() | (is_latest & (F.col("_ties") == 1)))
+    if not size.tied:
+        return last.select(*files.columns)
+    tied = files.join(F.broadcast(repeated.where("_ties > 1")), "path").where(is_latest)
+    return last.select(*files.columns).unionByName(_newest(tied.select(*files.columns)))
 
 
 def scan_mailbox(mail_files: DataFrame) -> DataFrame:
@@ -73,14 +79,13 @@ def scan_mailbox(mail_files: DataFrame) -> DataFrame:
     landing of a file. The file rule depends on the path alone, so the filter
     runs before the de-duplicating shuffle.
     """
-    files = mail_files.where(is_message_path(F.col("path")))
-    return current_files(files).select("path", "content")
+    return scan_mailbox_sized(mail_files).select("path", "content")
 
 
 def scan_mailbox_sized(mail_files: DataFrame) -> DataFrame:
     """Like :func:`scan_mailbox`, keeping ``modified`` and ``length``."""
     files = mail_files.where(is_message_path(F.col("path")))
-    return current_files(files)
+    return current_files(files.select("path", "modified", "length", "content"))
 
 
 _PATHS = T.StructType(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mailyard.functions.dates import epoch_seconds, utc_wall
 from mailyard.operators import messages as M
 from mailyard.schemas import EMAIL_COLUMNS
-from mailyard.sources.mailbox import is_message_path
+from mailyard.sources.mailbox import current_files, is_message_path
 
 MAIL_FILES_SCHEMA = "path string, modified timestamp, length bigint, content binary"
 
@@ -96,43 +96,33 @@ def last_batch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 
 # --- ingest: the emails table kept current by path ------------------------------
 
-def latest_by_path(stream: DataFrame) -> DataFrame:
-    """Per message-file path, its newest version (update mode state).
-
-    The state store keeps one row per path; each batch emits the paths
-    whose version changed. Ties on ``modified`` go to the greatest content.
-    """
-    files = stream.where(is_message_path(F.col("path")))
-    return files.groupBy("path").agg(F.max(F.struct("modified", "content")).alias("v")).select(
-        "path", F.col("v.modified").alias("modified"), F.col("v.content").alias("content")
-    )
-
-
 def _ingest_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
-    parsed = M.parsed_messages(batch)
-    rows = parsed.select(*EMAIL_COLUMNS, "path", "modified", "reject_reason")
-    rows.write.mode("overwrite").parquet(f"{sink}/upserts/batch_id={batch_id}")
-    M.rejects(parsed).write.mode("overwrite").parquet(f"{sink}/rejects/batch_id={batch_id}")
+    versions = f"{sink}/versions/batch_id={batch_id}"
+    parsed = M.parsed_messages(batch.withColumn("_content", F.col("content")))
+    rows = parsed.select("path", "modified", F.col("_content").alias("content"), "reject_reason", *EMAIL_COLUMNS)
+    rows.write.mode("overwrite").parquet(versions)
+    rejects = M.rejects(batch.sparkSession.read.parquet(versions))
+    rejects.write.mode("overwrite").parquet(f"{sink}/rejects/batch_id={batch_id}")
 
 
 def ingest_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Keep the emails table current: every changed path is an upsert.
+    """Append every landed version of a message file, parsed, and the rejects.
 
-    Upserts carry the full parsed row and its reject reason; the table is the
-    newest upsert per path, and a path whose newest version is rejected is
-    absent from it. Rejects are written as they occur.
+    The stream keeps no state beyond its progress; which version of a path
+    counts is settled by :func:`current_emails`. The raw content stays beside
+    the parsed columns, to settle versions with the same time.
     """
-    files = latest_by_path(stream)
-    run_batches(files, sink, checkpoint, "update", _ingest_batch)
+    files = stream.where(is_message_path(F.col("path"))).select("path", "modified", "content")
+    run_batches(files, sink, checkpoint, "append", _ingest_batch)
 
 
 def current_emails(spark: SparkSession, sink: str) -> DataFrame:
-    """The emails table as of the last batch: newest upsert per path, accepted."""
-    upserts = spark.read.parquet(f"{sink}/upserts")
-    newest = upserts.groupBy("path").agg(
-        F.max_by(F.struct(*EMAIL_COLUMNS, "reject_reason"), F.struct("batch_id", "modified")).alias("r")
-    )
-    return newest.where(F.col("r.reject_reason").isNull()).select(*[F.col(f"r.{c}").alias(c) for c in EMAIL_COLUMNS])
+    """The emails table as of the last batch.
+
+    The newest version per path counts, in whatever order versions arrived;
+    a path whose newest version is rejected is absent.
+    """
+    return M.accepted(current_files(spark.read.parquet(f"{sink}/versions").drop("batch_id")))
 
 
 # --- stateful reports over arrivals ---------------------------------------------
