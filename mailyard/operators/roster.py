@@ -9,6 +9,7 @@ from mailyard.functions.dates import utc_wall
 from mailyard.functions.text import strip
 from mailyard.operators.common import side_by_side
 from mailyard.operators.reports import employee_estimate
+from mailyard.schemas import DEFAULT_DOMAIN
 
 # Lookup tables below this many rows are broadcast to every task;
 # larger ones take a shuffle join instead.
@@ -59,6 +60,55 @@ def sender_department_asof(emails: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def _department(domain: str) -> Column:
+    """The department of a :func:`sender_department_asof` row, or why it has none."""
+    internal = F.contains(F.lower("sender"), F.lit(domain.lower()))
+    return (
+        F.when(F.col("staff_id").isNotNull(), F.coalesce("department", F.lit("unassigned")))
+        .when(internal, F.lit("internal_unmatched"))
+        .otherwise(F.lit("external"))
+    )
+
+
+def with_department(emails: DataFrame, roster: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """``emails`` with the ``department`` that the sender had when the message was sent.
+
+    ``unassigned`` for staff without one, ``internal_unmatched`` for internal
+    senders that the roster lacks, ``external`` for all others.
+    """
+    found = sender_department_asof(emails, roster).select("source_folder", _department(domain).alias("department"))
+    return emails.join(found, "source_folder").select(*emails.columns, "department")
+
+
+def emails_by_department(emails: DataFrame) -> DataFrame:
+    """Messages, senders and dates per ``department``."""
+    return emails.groupBy("department").agg(
+        F.count("*").alias("emails"),
+        F.count_distinct("sender").alias("senders"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+
+
+def department_mail_flow(edges: DataFrame, roster: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Per month: which departments wrote to which, each person in the department of that time."""
+    people = edges.select("source_folder", "date", F.explode(F.array("sender", "recipient")).alias("sender")).distinct()
+    found = sender_department_asof(people, roster).select("source_folder", "sender", _department(domain).alias("department"))
+    writers = found.select(F.col("source_folder").alias("_from"), F.col("sender").alias("_sender"), F.col("department").alias("from_department"))
+    readers = found.withColumnsRenamed({"sender": "recipient", "department": "to_department"})
+    return (
+        edges.join(readers, ["source_folder", "recipient"])
+        .join(writers, (F.col("source_folder") == F.col("_from")) & F.col("sender").eqNullSafe(F.col("_sender")))
+        .groupBy(F.trunc("date", "month").alias("month"), "from_department", "to_department")
+        .agg(
+            F.count_distinct("source_folder").alias("messages"),
+            F.count("*").alias("edges"),
+            F.count_distinct("sender").alias("senders"),
+            F.count_distinct("recipient").alias("recipients"),
+        )
+    )
+
+
 def staff_without_mail(roster: DataFrame, users: DataFrame) -> DataFrame:
     """Current staff none of whose roster addresses is in the directory."""
     r = roster.distinct()

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from mailyard.operators import conversations as V
 from mailyard.operators import directory as U
 from mailyard.operators import edges as E
 from mailyard.operators import graph as G
@@ -20,12 +22,13 @@ from mailyard.operators import messages as M
 from mailyard.operators import quality as Q
 from mailyard.operators import reports as R
 from mailyard.operators import roster as O
+from mailyard.operators import search as H
 from mailyard.operators import sketches as K
 from mailyard.operators import terms as X
 from mailyard.operators import threads as T
 from mailyard.plans.ingest import Ingest
 from mailyard.plans.warehouse import Warehouse
-from mailyard.schemas import DEFAULT_DOMAIN
+from mailyard.schemas import DEFAULT_DOMAIN, EMAILS
 from mailyard.session import materialize, run_dir
 from mailyard.sources import archives as A
 from mailyard.sources import interchange as C
@@ -297,6 +300,31 @@ def reply_latency(spark: SparkSession, root: str) -> DataFrame:
     return T.reply_latency(Ingest(spark, root).emails)
 
 
+def sender_response_rates(spark: SparkSession, root: str) -> DataFrame:
+    emails = Ingest(spark, root).written("sender_response_rates", *_FROM_BODY).emails
+    return V.sender_response_rates(emails, T.reply_latency(emails))
+
+
+def reply_trees(spark: SparkSession, root: str) -> DataFrame:
+    emails = Ingest(spark, root).written("reply_trees", *_FROM_BODY).emails
+    return V.reply_trees(emails, T.reply_latency(emails))
+
+
+def thread_participants(spark: SparkSession, root: str) -> DataFrame:
+    return V.thread_participants(Ingest(spark, root).emails)
+
+
+def missing_mailbox_copies(spark: SparkSession, root: str) -> DataFrame:
+    return V.missing_mailbox_copies(Ingest(spark, root).written("missing_mailbox_copies", *_FROM_BODY).emails)
+
+
+def search_messages(spark: SparkSession, root: str, query: str = "gas contract price", k: int = 100) -> DataFrame:
+    """Index all messages by their words, then return the ``k`` best matches of ``query``."""
+    index = f"{run_dir(spark, 'search_messages')}/index"
+    H.write_index(materialize(T.dedupe_mailbox_copies(Ingest(spark, root).emails), f"{index}/messages"), index)
+    return H.search(spark, index, query, k)
+
+
 def quoted_messages(spark: SparkSession, root: str) -> DataFrame:
     return T.quoted_messages(Ingest(spark, root).emails)
 
@@ -365,6 +393,21 @@ def sender_department_asof(spark: SparkSession, root: str) -> DataFrame:
     return O.sender_department_asof(ing.emails, ing.tables.staff_roster)
 
 
+def emails_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """The emails table written by department, so that users need not always query one large table."""
+    ing = Ingest(spark, root).written("emails_by_department")
+    path = f"{run_dir(spark, 'emails_by_department')}/emails"
+    O.with_department(ing.emails, ing.tables.staff_roster).write.partitionBy("department").parquet(path)
+    written = spark.read.schema(StructType([*EMAILS, StructField("department", StringType())])).parquet(path)
+    # Parquet folders hold an empty name as NULL; no NULL is ever written.
+    return O.emails_by_department(written.fillna("", ["department"]))
+
+
+def department_mail_flow(spark: SparkSession, root: str) -> DataFrame:
+    edges = _edges(spark, root, "department_mail_flow")
+    return O.department_mail_flow(edges, MailTables(spark, root).staff_roster)
+
+
 def staff_without_mail(spark: SparkSession, root: str) -> DataFrame:
     ing = Ingest(spark, root)
     return O.staff_without_mail(ing.tables.staff_roster, ing.users)
