@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from mailyard.session import materialize, run_dir
 
-#: Between them, the masks hit any overlap in which every third to eighth word was replaced.
-MASKS = ("1110111", "11011011")
 #: Words of an overlap, and the share of them that must agree.
 OVERLAP, AGREE = 13, 0.75
-#: Seeds and hits are sent to every executor up to this many rows, and shuffled beyond.
-BROADCAST_ROWS = 500_000
+#: Between them, the masks hit every overlap of 13 words in which any three were replaced.
+MASKS = ("11101011", "1100100111", "111111", "1011000111", "1110001011", "11100101001")
+#: The same for whole items of 7 to 12 words in which a quarter was replaced.
+SHORT_MASKS = ("10111", "111001", "1001011")
+#: Items and hits are sent to every executor up to this many rows, and shuffled beyond. Seeds are narrower.
+BROADCAST_ROWS, BROADCAST_SEEDS = 500_000, 1_500_000
 
 
 def _words(text: str) -> Column:
@@ -30,29 +32,21 @@ def _words(text: str) -> Column:
 
 
 def _seeds(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
-    """``key, seed, at``: the hash under every mask at every word. ``texts`` has ``key, words``.
+    """``key, seed, at``: the hash under every mask at every word from which it fits. ``texts`` has ``key, words``."""
+    hashed = texts.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    # One row per word before hashing: the masks then run as compiled code, not as functions over arrays.
+    places = hashed.select(key, "hashes", F.explode(F.sequence(F.lit(0), F.greatest(F.size("hashes"), F.lit(1)) - 1)).alias("at"))
 
-    Near the end, longer masks hash the words that are there.
-    """
-    shortest = min(map(len, masks))
-    hashed = texts.where(F.size("words") >= shortest).select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    places = F.size("hashes") - (shortest - 1)
-
-    def under(number: int, mask: str) -> Column:
-        chosen = [i for i, bit in enumerate(mask) if bit == "1"]
-        return F.transform(
-            F.sequence(F.lit(0), places - 1), lambda at: F.xxhash64(F.lit(number), *[F.get("hashes", at + i) for i in chosen])
-        )
-
-    every = F.concat(*[under(number, mask) for number, mask in enumerate(masks)])
-    return hashed.select(key, places.alias("places"), F.posexplode(every).alias("at", "seed")).select(
-        key, "seed", (F.col("at") % F.col("places")).alias("at")
-    )
+    def under(mask: str) -> Column:
+        chosen = [F.get("hashes", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]
+        return F.when(F.col("at") + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(int(mask, 2)), *chosen))
+
+    return places.select(key, F.explode(F.array(*map(under, masks))).alias("seed"), "at").where("seed is not null")
 
 
-def _bounded(side: DataFrame) -> DataFrame:
+def _bounded(side: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``side``, which is stored, for a join: broadcast only if its rows are within the bound."""
-    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
+    return F.broadcast(side) if side.count() <= rows else side
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, overlap: int = OVERLAP, agree: float = AGREE) -> DataFrame:
@@ -62,17 +56,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] =
     item, if shorter) agree in at least the share ``agree``, word for word at
     one alignment; the alignment with most agreeing words stands for the pair,
     ``first_word`` is where the item would begin in the document. Case and
-    punctuation do not count. NULL and empty texts, items shorter than the
-    masks and rows without an id match nothing. Both tables need ``text`` and
+    punctuation do not count. NULL and empty texts, items of fewer than seven
+    words and rows without an id match nothing. Other values of ``overlap`` and
+    ``agree`` need masks that hit whatever they allow. Both tables need ``text`` and
     their id; other columns are ignored.
     """
     folder = run_dir(docs.sparkSession, "decontamination")
     items = benchmark.select("item_id", _words("text").alias("words")).where("item_id is not null").dropDuplicates()
     items = materialize(items, f"{folder}/items")
-    test = _seeds(items, "item_id", masks).select("seed", "item_id", F.col("at").alias("item_at"))
-    test = materialize(test, f"{folder}/seeds")
+    short = items.where(F.size("words").between(max(map(len, SHORT_MASKS)), overlap - 1))
+    test = _seeds(items.where(F.size("words") >= overlap), "item_id", masks)
+    if not short.isEmpty():
+        test = test.unionByName(_seeds(short, "item_id", SHORT_MASKS))
+        masks += SHORT_MASKS
+    test = materialize(test.select("seed", "item_id", F.col("at").alias("item_at")), f"{folder}/seeds")
     training = _seeds(docs.select("doc_id", _words("text").alias("words")).where("doc_id is not null"), "doc_id", masks)
-    hits = training.join(_bounded(test), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    hits = training.join(_bounded(test, BROADCAST_SEEDS), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     hits = materialize(hits, f"{folder}/hits")
 
     near = docs.select("doc_id", "text").join(_bounded(hits), "doc_id")

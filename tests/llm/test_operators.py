@@ -1,5 +1,6 @@
 """Operators against plain Python on small rows, odd ones among them. All texts are made up for the tests."""
 
+import itertools
 import random
 import re
 import zlib
@@ -222,6 +223,19 @@ def test_benchmark_passages_with_replaced_words(spark, empty):
     assert decontamination.contaminated(empty, items).count() == 0
 
 
+def test_benchmark_passages_with_any_quarter_of_the_words_replaced(spark):
+    # Made up for the test: one item of each length, and a document for every choice of replaced words.
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(7, 14)}
+    texts = []
+    for n, words in items.items():
+        for gone in itertools.chain.from_iterable(itertools.combinations(range(n), k) for k in range(n // 4 + 1)):
+            texts.append((n, " ".join(["before", *("other" if i in gone else word for i, word in enumerate(words)), "after"])))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(i, n, 1) for i, (n, _) in enumerate(texts)}
+
+
 def test_winnowing_keeps_the_rightmost_least_hash(docs):
     rows = fingerprints.winnow(docs.withColumn("marks", F.lit(1)), "text", "marks", group=2, window=5)
     one = fingerprints.winnow(docs, "text", "every", group=2, window=1).select("doc_id", "text", "every")
