@@ -93,33 +93,32 @@ class _Sliced:
 
 
 class ByteEncoder(_Sliced):
-    """Encodes texts with a byte-level file. Strings of special tokens are ordinary text."""
+    """Encodes texts with a byte-level file. Strings of added tokens get the ids that the file gives them."""
 
     def __init__(self, spec: str):
         import tiktoken
 
         back = {letter: byte for byte, letter in _byte_letters().items()}
-        special = {t["content"] for t in json.loads(spec)["added_tokens"]}
+        special = {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"]}
         ranks = {
             bytes(map(back.__getitem__, word)): i
             for word, i in json.loads(spec)["model"]["vocab"].items()
             if word not in special
         }
-        self.coder = tiktoken.Encoding("own", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.coder = tiktoken.Encoding("own", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.coder.encode_to_numpy(text, disallowed_special=()) for text in texts.to_pylist()]
+        ids = [self.coder.encode_to_numpy(text, allowed_special="all") for text in texts.to_pylist()]
         return np.fromiter(map(len, ids), np.int64, len(ids)), np.concatenate(ids) if ids else np.empty(0, np.uint32)
 
 
 class WordEncoder(_Sliced):
-    """Encodes texts with a file that lower-cases and drops white space."""
+    """Encodes texts with a file that lower-cases and drops white space. Its added tokens hold none, so each stays in one word."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.marks = {"": b""}

@@ -11,7 +11,8 @@ from mailyard.llm import tokens
 ODD = [
     "", " ", "\n", "  a b", "a ", "a\n\nb", "a\tb  c\n", "a   b c", "x\x02y z", "a\t\t b", "a\r\nb\r\n", "a b",
     "Ünï 'tis don't we're it's 12 34.5 ... ,a", "日本 語 ΟΔΟΣ ΣΑΣ", "<|endoftext|> a", "é é ́x", "İstanbul ǅ ß SS",
-    "a.b,c a.. b.,", "The cat. the Cat, THE cat", None,
+    "<|endoftext|>", "a<|endoftext|>b.<|startoftext|>", "a  <|endoftext|>  b \n<|endoftext|><|endoftext|>\n", "<|EndOfText|> <|endoftext |>",
+    "e<|endoftext|>\u0301x 're<|endoftext|>'re", "a.b,c a.. b.,", "The cat. the Cat, THE cat", None,
 ]
 
 
@@ -19,7 +20,6 @@ ODD = [
 def test_ids_equal_whole_text_encoding(name):
     spec = tokens.tokenizer_spec(name)
     plain = Tokenizer.from_str(spec)
-    plain.encode_special_tokens = True
     texts = ODD + [" ".join(t or "" for t in ODD)] * 2
     parts = list(tokens.encoder(spec).encode(pa.array(texts)))
     counts, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
