@@ -2,8 +2,8 @@
 
 Best-fit decreasing: groups of equal texts, largest first, enter the shard
 with the least room that still holds them. Only groups large enough to matter
-are placed one by one. All others are first put into parcels by their hash, so
-the plan has a bounded number of items however many documents there are.
+are placed one by one. All others are first put into parcels by their hash, each
+a small part of a shard, so the plan grows with the shards and not with the documents.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from mailyard.llm.ranking import number_within
 from mailyard.session import materialize, run_dir
 
-#: Items of the plan: at most this many parcels, and as many large groups.
-PARCELS = 4096
+#: Parcels of a plan at least, and for each shard. The plan has as many large groups at most.
+PARCELS, PARCELS_PER_SHARD = 4096, 32
 
 
 class Rooms:
@@ -95,7 +95,8 @@ def shard(rows: DataFrame, group: str, size: str, shards: int | None = None, cap
     rows = rows.withColumn("_group", F.sha2(F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")), 256))
     groups = rows.groupBy("_group").agg(F.sum(size).alias("_size"))
     total = groups.agg(F.sum("_size")).first()[0] or 0
-    large = F.col("_size") * parcels >= total
+    parcels = max(parcels, PARCELS_PER_SHARD * (shards or -(-total // capacity)))
+    large = F.col("_size") >= max(1, -(-total // parcels))
     parcel = F.pmod(F.xxhash64("_group"), F.lit(parcels)).cast("string")
     items = (
         groups.select(F.when(large, F.col("_group")).otherwise(parcel).alias("_item"), "_size")

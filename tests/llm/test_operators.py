@@ -133,6 +133,15 @@ def test_shards_keep_equal_texts_together(docs, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("capacity", [200, 400])
+def test_many_small_groups_fill_shards_of_fixed_capacity(spark, capacity):
+    groups = spark.range(30_000).select("id", (F.col("id") % 60 + 1).alias("size"))
+    found = sharding.shard(groups, "id", "size", capacity=capacity).groupBy("shard").agg(F.sum("size").alias("size")).collect()
+    total = sum(r.size for r in found)
+    assert total == 915_000 and max(r.size for r in found) <= capacity
+    assert len(found) <= 1.01 * total / capacity + 1
+
+
 def test_best_fit_takes_the_tightest_room():
     chance = random.Random(3)
     sizes = [chance.randint(1, 50) for _ in range(300)]
