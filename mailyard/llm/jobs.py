@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm import decontamination, languages, packing, pages, sharding, simhash, substrings, token_counts, token_files, tokens
+from mailyard.llm import decontamination, languages, packing, pages, personal_data, phrases
+from mailyard.llm import sharding, simhash, substrings, token_counts, token_files, tokens, whitening
 from mailyard.session import run_dir
 
 
@@ -66,3 +67,36 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     found = pages.extract(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"), pages.train(pages.labelled_pages()))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 16 components that vary most, each scaled to unit variance."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    model = whitening.fit(vectors)
+    explained = F.array(*[F.lit(float(value / model.variance)) for value in model.values]).cast("array<double>")
+    whitened = whitening.whiten(vectors, model, ["vec_id"])
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, root))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail addresses, IP addresses, payment cards and phone numbers of every document, by place."""
+    found = personal_data.find(documents(spark, root), ["doc_id"])
+    counts = [
+        F.size(F.filter("standard", lambda s, number=number: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+        for number, kind in enumerate(personal_data.KINDS)
+    ]
+    spans = personal_data.written("all").alias("spans")
+    return found.select("row.doc_id", *counts, F.sha2(personal_data.written("standard"), 256).alias("base_sha256"), spans)
