@@ -26,6 +26,7 @@ from mailyard.operators import search as H
 from mailyard.operators import sketches as K
 from mailyard.operators import terms as X
 from mailyard.operators import threads as T
+from mailyard.plans.current_tables import CurrentTables, apply_deliveries
 from mailyard.plans.ingest import Ingest
 from mailyard.plans.warehouse import Warehouse
 from mailyard.schemas import DEFAULT_DOMAIN, EMAILS
@@ -599,6 +600,16 @@ def upsert_users(spark: SparkSession, root: str, location: str | None = None, pr
     return wh.table(table)
 
 
+def sync_warehouse(spark: SparkSession, root: str, location: str | None = None, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Apply each later delivery of mailbox files to standing emails, rejects and users tables.
+
+    ``location`` names tables kept from earlier runs; without it they start
+    from the mailbox tree. Deliveries already applied are not applied again.
+    """
+    tables = CurrentTables(spark, location or f"{run_dir(spark, 'sync_warehouse')}/tables", domain)
+    return apply_deliveries(tables, Ingest(spark, root).files, MailTables(spark, root).table("mail_landings"))
+
+
 # --- CSV interchange and the earlier run's exports ------------------------------
 
 
@@ -715,6 +726,24 @@ def stream_ingest_mail(spark: SparkSession, root: str, target: str | None = None
     return W.current_emails(spark, sink)
 
 
+def stream_upsert_users(
+    spark: SparkSession, root: str, target: str | None = None, files_per_batch: int = 1, domain: str = DEFAULT_DOMAIN
+) -> DataFrame:
+    """The user directory, kept current from deliveries of mailbox files read as a stream.
+
+    It starts from the mailbox tree. A changed or removed file takes back the
+    names and addresses that only it gave.
+    """
+    sink, checkpoint = _stream_dirs(spark, "stream_upsert_users", target)
+    tables = CurrentTables(spark, f"{sink}/tables", domain)
+    if tables.states().isEmpty():
+        tables.apply(Ingest(spark, root).files.select("path", F.lit(None).cast("timestamp").alias("at"), "content"))
+    landings = W.landing_stream(spark, root, "mail_landings", W.MAIL_LANDINGS_SCHEMA, files_per_batch)
+    arrivals = landings.select("path", F.col("landed_at").alias("at"), "content")
+    W.run_batches(arrivals, sink, checkpoint, handler=lambda batch, batch_id, sink: tables.apply(batch))
+    return tables.users()
+
+
 def stream_sender_daily_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Messages per sender and UTC day over the streamed emails table.
 

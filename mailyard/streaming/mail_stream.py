@@ -20,6 +20,7 @@ from mailyard.schemas import EMAIL_COLUMNS
 from mailyard.sources.mailbox import current_files, is_message_path
 
 MAIL_FILES_SCHEMA = "path string, modified timestamp, length bigint, content binary"
+MAIL_LANDINGS_SCHEMA = "path string, landed_at timestamp, content binary"
 
 # An arrival is late when it lands more than this many seconds after its Date.
 LATE_SECONDS = 30 * 24 * 3600
@@ -35,13 +36,18 @@ def _is_dir(path: str) -> bool:
     return fs.get_file_info(base).type == pafs.FileType.Directory
 
 
+def landing_stream(spark: SparkSession, root: str, table: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+    """A table of a delivery as a stream, with ``files_per_batch`` landed files in each batch."""
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_dir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
+
+
 def mail_file_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
     """``mail_files`` of a delivery as a stream, one landed file per batch."""
-    table = f"{root.rstrip('/')}/mail_files.parquet"
-    reader = spark.readStream.schema(MAIL_FILES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if _is_dir(table):
-        return reader.parquet(table)
-    return reader.option("pathGlobFilter", "mail_files.parquet").parquet(root)
+    return landing_stream(spark, root, "mail_files", MAIL_FILES_SCHEMA, files_per_batch)
 
 
 def parsed_arrivals(stream: DataFrame) -> DataFrame:
