@@ -178,8 +178,8 @@ def reply_latency(emails: DataFrame) -> DataFrame:
     return _by_hour(_answered, _REPLY, messages.unionByName(starts), "thread", "hour")
 
 
-def quoted_messages(emails: DataFrame) -> DataFrame:
-    """One row per quoted block of every chain message."""
+def quoted_blocks(emails: DataFrame, **lines: str) -> DataFrame:
+    """``source_folder, depth, block`` of every message quoted in a chain message, and the first line named by each of ``lines``."""
     marker = r"\Q" + CHAIN_MARKER + r"\E"
     blocks = F.slice(F.split(F.col("body"), marker, -1), 2, 1 << 30)
 
@@ -195,13 +195,18 @@ def quoted_messages(emails: DataFrame) -> DataFrame:
         .select(
             "source_folder",
             (F.col("pos") + 1).cast("int").alias("depth"),
-            field(F.col("block"), "From").alias("quoted_from"),
-            field(F.col("block"), "Subject").alias("quoted_subject"),
-            F.length("block").cast("int").alias("block_chars"),
+            "block",
+            *[field(F.col("block"), name).alias(column) for column, name in lines.items()],
         )
     )
 
 
+def quoted_messages(emails: DataFrame) -> DataFrame:
+    """One row per quoted block of every chain message."""
+    blocks = quoted_blocks(emails, quoted_from="From", quoted_subject="Subject")
+    return blocks.withColumn("block_chars", F.length("block").cast("int")).drop("block")
+
+
 def dedupe_mailbox_copies(emails: DataFrame) -> DataFrame:
     """One row per message key: the copy with the smallest source_folder, plus copies.
 

@@ -15,11 +15,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from mailyard.operators import conversations as V
 from mailyard.operators import directory as U
 from mailyard.operators import edges as E
+from mailyard.operators import folders as D
 from mailyard.operators import graph as G
 from mailyard.operators import identity as I
 from mailyard.operators import legacy as L
 from mailyard.operators import messages as M
 from mailyard.operators import quality as Q
+from mailyard.operators import recovery as N
 from mailyard.operators import reports as R
 from mailyard.operators import roster as O
 from mailyard.operators import search as H
@@ -330,6 +332,25 @@ def quoted_messages(spark: SparkSession, root: str) -> DataFrame:
     return T.quoted_messages(Ingest(spark, root).emails)
 
 
+def recover_quoted_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages known from quotes in chain bodies, and whether the archive has them."""
+    parsed = Ingest(spark, root).parsed.where("reject_reason is null")
+    needed = ["source_folder", "subject", "date", "x_from_h", "is_chain", F.when(F.col("is_chain"), F.col("body")).alias("body")]
+    return N.recovered_messages(materialize(parsed.select(*needed), f"{run_dir(spark, 'recover_quoted_messages')}/parsed"))
+
+
+def folder_classifier(spark: SparkSession, root: str, since: str = "2001-07-01 00:00:00") -> DataFrame:
+    """Learn folders from mail dated before ``since`` and predict those of all other mail."""
+    work = run_dir(spark, "folder_classifier")
+    emails = Ingest(spark, root).written("folder_classifier").emails
+    earlier = F.coalesce(F.col("date") < F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    filed = emails.where(earlier)
+    if filed.isEmpty():  # nothing to learn from
+        return emails.select("source_folder", D.folder(F.col("source_folder")).alias("folder"), F.lit(None).cast("string").alias("predicted_folder"))
+    D.train(filed, f"{work}/model")
+    return D.predict(emails.where(~earlier), f"{work}/model")
+
+
 def dedupe_mailbox_copies(spark: SparkSession, root: str) -> DataFrame:
     return T.dedupe_mailbox_copies(Ingest(spark, root).emails)
 
