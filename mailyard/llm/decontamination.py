@@ -21,6 +21,8 @@ OVERLAP, AGREE = 13, 0.75
 MASKS = ("11101011", "1100100111", "111111", "1011000111", "1110001011", "11100101001")
 #: The same for whole items of 7 to 12 words in which a quarter was replaced.
 SHORT_MASKS = ("10111", "111001", "1001011")
+#: Items with fewer words than these masks must be found word for word; those with fewer than ``LEAST`` are no passage.
+LEAST = 3
 #: Items and hits are sent to every executor up to this many rows, and shuffled beyond. Seeds are narrower.
 BROADCAST_ROWS, BROADCAST_SEEDS = 500_000, 1_500_000
 
@@ -55,9 +57,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] =
     Reported is every pair in which ``overlap`` words in a row (or the whole
     item, if shorter) agree in at least the share ``agree``, word for word at
     one alignment; the alignment with most agreeing words stands for the pair,
-    ``first_word`` is where the item would begin in the document. Case and
-    punctuation do not count. NULL and empty texts, items of fewer than seven
-    words and rows without an id match nothing. Other values of ``overlap`` and
+    ``first_word`` is where the item would begin in the document. Items of
+    fewer than seven words must agree in all of them. Case and punctuation do
+    not count. NULL and empty texts, items of fewer than ``LEAST`` words and
+    rows without an id match nothing. Other values of ``overlap`` and
     ``agree`` need masks that hit whatever they allow. Both tables need ``text`` and
     their id; other columns are ignored.
     """
@@ -69,6 +72,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] =
     if not short.isEmpty():
         test = test.unionByName(_seeds(short, "item_id", SHORT_MASKS))
         masks += SHORT_MASKS
+    brief = items.where(F.size("words").between(LEAST, max(map(len, SHORT_MASKS)) - 1))
+    for size in sorted(row.size for row in brief.select(F.size("words").alias("size")).distinct().collect()):
+        test = test.unionByName(_seeds(brief.where(F.size("words") == size), "item_id", ("1" * size,)))
+        masks += () if "1" * size in masks else ("1" * size,)
     test = materialize(test.select("seed", "item_id", F.col("at").alias("item_at")), f"{folder}/seeds")
     training = _seeds(docs.select("doc_id", _words("text").alias("words")).where("doc_id is not null"), "doc_id", masks)
     hits = training.join(_bounded(test, BROADCAST_SEEDS), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()

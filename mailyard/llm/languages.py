@@ -162,7 +162,8 @@ def viterbi(scores: np.ndarray, of_text: np.ndarray, switch: float = SWITCH) ->
     active = np.searchsorted(-sizes, -np.arange(1, (sizes[0] if len(sizes) else 0) + 1), "right")
     best = np.zeros((len(sizes), scores.shape[1]), np.float32)
     stayed = np.empty(scores.shape, bool)
-    came = np.empty(len(scores), np.uint8)
+    number = np.min_scalar_type(max(1, scores.shape[1]))
+    came = np.empty(len(scores), number)
     for step, n in enumerate(active):
         at, now = first[:n] + step, best[:n]
         top = now.argmax(axis=1)
@@ -171,7 +172,7 @@ def viterbi(scores: np.ndarray, of_text: np.ndarray, switch: float = SWITCH) ->
         now -= now.max(axis=1, keepdims=True)  # only differences matter; keeps long texts exact
         np.maximum(now, -switch, out=now)
         now += scores[at]
-    path, state = np.empty(len(scores), np.uint8), best.argmax(axis=1).astype(np.uint8)
+    path, state = np.empty(len(scores), number), best.argmax(axis=1).astype(number)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         at, now = first[:n] + step, state[:n]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyard.llm.tokens import binary_array, byte_slices, encoder, joined_bytes
+from mailyard.llm.tokens import binary_array, byte_slices, encoder, joined_bytes, vocabulary_size
 from mailyard.session import materialize, run_dir
 
 #: Bytes of each of the four values that a control byte describes.
@@ -52,23 +52,25 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int = 2) ->
     and ``ranks`` (``rank, id``). NULL and empty texts hold the end id alone;
     rows without ``doc_id`` come first.
     """
-    end = np.array([end_id], "<u2")
+    size = max(vocabulary_size(spec), end_id + 1)
+    narrow = "<u2" if size <= 1 << 16 else "<u4"  # of the ids on their way
+    end = np.array([end_id], narrow)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(spec)
         for batch in batches:
             at = 0
             for counts, ids in coder.encode(batch.column(1)):
-                texts = np.split(ids.astype("<u2"), np.cumsum(counts)[:-1])
+                texts = np.split(ids.astype(narrow), np.cumsum(counts)[:-1])
                 rows = pa.array([np.append(text, end).tobytes() for text in texts], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(rows)), rows], ["doc_id", "ids"])
                 at += len(rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
+        total = np.zeros(size, np.int64)
         for batch in batches:
             for part in byte_slices(batch.column(0), 1 << 20):
-                total += np.bincount(joined_bytes(part)[0].view("<u2"), minlength=1 << 16)
+                total += np.bincount(joined_bytes(part)[0].view(narrow), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["id", "n"])
 
@@ -79,7 +81,7 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int = 2) ->
     counts = plain.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # One row per id of the vocabulary file, however large the corpus.
     ranked = [row.id for row in counts.orderBy(F.desc("n"), "id").collect()]
-    rank_of = np.zeros(1 << 16, np.uint32)
+    rank_of = np.zeros(size, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +89,11 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int = 2) ->
             at = 0
             for part in byte_slices(batch.column(1)):
                 ids, ends = joined_bytes(part)
-                n = np.diff(ends) // 2
+                ids, ends = ids.view(narrow), ends // end.itemsize
+                n = np.diff(ends)
                 filled = np.concatenate([[0], np.cumsum(n + -n % 4)])  # every document ends with a whole group
                 ranks = np.zeros(filled[-1], np.uint32)
-                ranks[np.arange(len(ids) // 2) + np.repeat(filled[:-1] - ends[:-1] // 2, n)] = rank_of[ids.view("<u2")]
+                ranks[np.arange(len(ids)) + np.repeat(filled[:-1] - ends[:-1], n)] = rank_of[ids]
                 control, data = pack_values(ranks)
                 sizes = np.concatenate([[0], np.cumsum(LENGTHS[control].sum(axis=1, dtype=np.int64))])
                 control, data = binary_array(control, filled // 4), binary_array(data, sizes[filled // 4])
@@ -111,8 +114,9 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     ``start`` counts the ids of all documents before it; ``ids`` are little-endian unsigned 32-bit,
     NULL unless asked for.
     """
-    id_of = np.zeros(1 << 16, "<u4")
-    for row in spark.read.parquet(f"{path}/ranks").collect():
+    ranks = spark.read.parquet(f"{path}/ranks").collect()
+    id_of = np.zeros(max(1, len(ranks)), "<u4")
+    for row in ranks:
         id_of[row["rank"]] = row["id"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

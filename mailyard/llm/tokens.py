@@ -51,6 +51,12 @@ def encoder(spec: str) -> ByteEncoder | WordEncoder:
     return ByteEncoder(spec) if (json.loads(spec)["pre_tokenizer"] or {}).get("use_regex") else WordEncoder(spec)
 
 
+def vocabulary_size(spec: str) -> int:
+    """One more than the largest id of a vocabulary file."""
+    file = json.loads(spec)
+    return 1 + max([*file["model"]["vocab"].values(), *(token["id"] for token in file["added_tokens"])])
+
+
 def _byte_letters() -> dict[int, str]:
     """Byte-level BPE writes every byte as one printable character."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -105,10 +111,19 @@ class ByteEncoder(_Sliced):
             for word, i in json.loads(spec)["model"]["vocab"].items()
             if word not in special
         }
+        self.spec = spec
         self.coder = tiktoken.Encoding("own", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    def _ids(self, text: str) -> np.ndarray:
+        try:
+            return self.coder.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of white space too long for tiktoken's patterns
+            from tokenizers import Tokenizer
+
+            return np.array(Tokenizer.from_str(self.spec).encode(text, add_special_tokens=False).ids, np.uint32)
+
     def slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.coder.encode_to_numpy(text, allowed_special="all") for text in texts.to_pylist()]
+        ids = list(map(self._ids, texts.to_pylist()))
         return np.fromiter(map(len, ids), np.int64, len(ids)), np.concatenate(ids) if ids else np.empty(0, np.uint32)
 
 
