@@ -14,8 +14,14 @@ from mailyard.session import materialize, run_dir
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in a language that the labelled ones teach; those without a letter go."""
-    found = languages.identify(docs, languages.fit(docs), [F.struct("*").alias("row")])
+    """Documents with text in a language that the labelled ones teach; those without a letter go.
+
+    If no document has a language, every text with a letter stays.
+    """
+    model = languages.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, model, [F.struct("*").alias("row")])
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")
 
 
