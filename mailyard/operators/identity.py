@@ -140,19 +140,27 @@ def matcher_report(labels: DataFrame, model_path: str, domain: str = DEFAULT_DOM
 
 
 def candidate_links(addresses: DataFrame) -> DataFrame:
-    """``email_address, representative``: the pairs to score, at most a few for each address.
-
-    A spelling is the letters of the local part, or all of it if there are none. No pair is lost to a
-    common surname: every spelling meets every abbreviation of itself that
-    occurs, whichever other spellings share it.
+    """``email_address, representative``: the pairs to score, a few for each address.
+
+    A spelling is the letters of the local part, or all of it if there are
+    none. It has one representative in each domain, and its least address
+    stands for it everywhere. A spelling meets every abbreviation of itself
+    that occurs, in its own domain as well as by their least addresses, and
+    every other full name that differs in one letter. The number of spellings
+    one letter apart is bounded by the alphabet, however many addresses share
+    a surname.
     """
     local = _local(F.col("email_address"))
     names = F.split(F.coalesce(F.nullif(F.btrim(F.regexp_replace(local, "[^a-z]+", " ")), F.lit("")), local), " ")
-    spelt = addresses.select("email_address", F.array_join(names, "").alias("spelling"), names.alias("names"))
+    domain = F.lower(F.substring_index("email_address", "@", -1)).alias("domain")
+    spelt = addresses.select("email_address", F.array_join(names, "").alias("spelling"), names.alias("names"), domain)
     first = F.min(F.struct("email_address", "names")).alias("first")
-    spellings = spelt.groupBy("spelling").agg(first).select("spelling", "first.*")
+    in_domain = spelt.groupBy("spelling", "domain").agg(first).select("spelling", "domain", "first.*")
+    spellings = in_domain.groupBy("spelling").agg(first).select("spelling", "first.*")
 
-    same = spelt.join(spellings.select("spelling", F.col("email_address").alias("representative")), "spelling")
+    stands_for = F.col("email_address").alias("representative")
+    same = spelt.join(in_domain.select("spelling", "domain", stands_for), ["spelling", "domain"])
+    elsewhere = in_domain.join(spellings.select("spelling", stands_for), "spelling")
     surname, full = F.element_at("names", -1), F.size("names") > 1
     initialled = F.concat(F.substring(F.element_at("names", 1), 1, 1), surname)
     shorter = F.array(
@@ -160,12 +168,17 @@ def candidate_links(addresses: DataFrame) -> DataFrame:
         F.when(full, F.concat(F.element_at("names", 1), surname)),
         F.when(full, surname).otherwise(F.substring("spelling", 2, 1 << 20)),
     )
-    abbreviated = spellings.select("email_address", "spelling", F.explode(F.array_distinct(F.array_compact(shorter))).alias("short"))
-    shorts = spellings.select(F.col("spelling").alias("short"), F.col("email_address").alias("representative"))
-    beside = Window.partitionBy("_block").orderBy("spelling")
-    neighbours = spellings.where(full).withColumn("_block", initialled).withColumn("representative", F.lag("email_address").over(beside))
+    short = F.explode(F.array_distinct(F.array_compact(shorter))).alias("short")
     pair = ["email_address", "representative"]
-    found = same.select(*pair).union(abbreviated.join(shorts, "short").select(*pair)).union(neighbours.select(*pair))
+    found = same.select(*pair).union(elsewhere.select(*pair))
+    for each, place in ((in_domain, ["domain"]), (spellings, [])):
+        abbreviations = each.select(F.col("spelling").alias("short"), *place, stands_for)
+        found = found.union(each.select("email_address", *place, short).join(abbreviations, ["short", *place]).select(*pair))
+    letters = F.sequence(F.lit(1), F.length("spelling"))
+    less = F.transform(letters, lambda i: F.concat(F.substring("spelling", F.lit(1), i - 1), F.substring("spelling", i + 1, F.length("spelling"))))
+    variants = spellings.where(full).select("email_address", F.explode(F.array_distinct(F.concat(less, F.array("spelling")))).alias("variant"))
+    others = variants.select("variant", stands_for)
+    found = found.union(variants.join(others, "variant").where("email_address > representative").select(*pair))
     return found.where("email_address != representative").distinct()
 
 

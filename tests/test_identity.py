@@ -57,3 +57,13 @@ def test_labelled_persons_are_compared(spark, labels):
     pairs = [(r.address_a, r.address_b) for r in same.collect()]
     assert sum(root(a) == root(b) for a, b in pairs) >= 0.9 * len(pairs)
     assert len(linked) <= 5 * addresses.count()
+
+
+def test_every_domain_and_spelling_variant_is_compared(spark):
+    # Made-up addresses.
+    names = ["john.smith@aol.example", "john.smith@corp.example", "jsmith@corp.example", "john.smyth@corp.example", "joan.smith@corp.example", "john.smit@corp.example"]
+    addresses = spark.createDataFrame([(name,) for name in names] + [(f"jo{a}{b}.smith@corp.example",) for a in "xyz" for b in "xyz"], "email_address string")
+    linked = {frozenset(r) for r in I.candidate_links(addresses).collect()}
+    aol, corp, short, smyth, joan, smit = names
+    assert {frozenset(p) for p in [(aol, corp), (corp, short), (aol, short), (aol, smyth), (aol, smit)]} <= linked
+    assert frozenset((smyth, joan)) not in linked
