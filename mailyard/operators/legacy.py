@@ -10,6 +10,9 @@ two filters of one table and every record is accounted for.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ RECORDS_SCHEMA = (
     "record string, fields array<string>"
 )
 
+#: Records leave a task in batches of about this many characters.
+BATCH_BYTES = 16 << 20
+
 LEGACY_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 LEGACY_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -28,8 +34,8 @@ TRUE_TEXT = "True"
 FALSE_TEXT = "False"
 
 
-def split_records(text: str) -> list[tuple[str, list[str | None]]]:
-    """Cut CSV text into ``(raw record, fields)``; an empty field is None.
+def split_records(text: str) -> Iterator[tuple[str, list[str | None]]]:
+    """Cut CSV text, one record at a time, into ``(raw record, fields)``; an empty field is None.
 
     Records end at CRLF outside quotes. Quoted fields keep their line breaks
     and doubled quotes stand for one quote; a quote inside an unquoted field,
@@ -40,7 +46,7 @@ def split_records(text: str) -> list[tuple[str, list[str | None]]]:
 
     plain = r"((?:[^,\r]+|\r(?!\n))*)"
     field = re.compile(rf'"((?:[^"]+|"")*)(?:"|\Z){plain}|{plain}')
-    out, at = [], 0
+    at = 0
     while at < len(text):
         start, fields = at, []
         while True:
@@ -52,47 +58,39 @@ def split_records(text: str) -> list[tuple[str, list[str | None]]]:
             if text[at : at + 1] != ",":
                 break
             at += 1
-        out.append((text[start:at], fields))
+        yield text[start:at], fields
         at += 2
-    return out
-
 
-def _split_batches(batches):
-    import pyarrow as pa
 
-    schema = pa.schema(
-        [
-            ("file_name", pa.string()),
-            ("kind", pa.string()),
-            ("exported_at", pa.timestamp("us", tz="UTC")),
-            ("record_no", pa.int64()),
-            ("record", pa.string()),
-            ("fields", pa.list_(pa.string())),
-        ]
-    )
+def record_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The records of every file in ``batches``, in batches of about ``batch_bytes`` and one record at least."""
     for batch in batches:
-        cols = {name: batch.column(name).to_pylist() for name in ("file_name", "kind", "content")}
-        stamps = batch.column("exported_at")
-        for i, content in enumerate(cols["content"]):
-            records = split_records((content or b"").decode("latin-1"))
-            n = len(records)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "file_name": [cols["file_name"][i]] * n,
-                    "kind": [cols["kind"][i]] * n,
-                    "exported_at": pa.array([stamps[i].as_py()] * n, type=pa.timestamp("us", tz="UTC")),
-                    "record_no": list(range(1, n + 1)),
-                    "record": [r for r, _ in records],
-                    "fields": [f for _, f in records],
-                },
-                schema=schema,
-            )
+        for i, content in enumerate(batch.column("content")):
+            own = {name: batch.column(name).slice(i, 1) for name in ("file_name", "kind", "exported_at")}
+            rows, size, done = [], 0, 0
+
+            def cut() -> pa.RecordBatch:
+                again = pa.array([0] * len(rows), pa.int32())
+                records, fields = zip(*rows, strict=True)
+                numbers = pa.array(range(done + 1, done + len(rows) + 1), pa.int64())
+                columns = [*(c.take(again) for c in own.values()), numbers, pa.array(records, pa.string()), pa.array(fields, pa.list_(pa.string()))]
+                return pa.RecordBatch.from_arrays(columns, [*own, "record_no", "record", "fields"])
+
+            for record in split_records((content.as_py() or b"").decode("latin-1")):
+                rows.append(record)
+                size += len(record[0])
+                if size >= batch_bytes:
+                    yield cut()
+                    done += len(rows)
+                    rows, size = [], 0
+            if rows:
+                yield cut()
 
 
 def legacy_records(legacy_exports: DataFrame) -> DataFrame:
     """One row per CSV record of every export file, with its raw text."""
     return legacy_exports.select("file_name", "kind", "exported_at", "content").mapInArrow(
-        _split_batches, RECORDS_SCHEMA
+        record_batches, RECORDS_SCHEMA
     )
 
 

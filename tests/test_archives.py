@@ -1,6 +1,7 @@
 import io
 import tarfile
 
+import pyarrow as pa
 import pytest
 
 from mailyard.sources import archives as A
@@ -42,27 +43,36 @@ MEMBERS = {
 MESSAGE_PATHS = {"ann/inbox/1.", "ann/.dot/2.", "ann/inbox/_3", "ann/notes:4"}
 
 
-def test_read_archive_keeps_the_tree_rule():
-    readable, members, files = A.read_archive(make_archive(MEMBERS))
-    assert readable
-    assert members == len(MEMBERS)
-    assert {p for p, _ in files} == MESSAGE_PATHS
-    assert dict(files)["ann/inbox/1."] == MESSAGE.encode()
+def test_archives_keep_the_tree_rule():
+    archive = make_archive(MEMBERS)
+    assert A.check_archive(archive) == (True, len(MEMBERS), len(MESSAGE_PATHS))
+    files = dict(A.message_files(archive))
+    assert set(files) == MESSAGE_PATHS
+    assert files["ann/inbox/1."] == MESSAGE.encode()
+
+
+def test_members_leave_in_bounded_batches():
+    archive = make_archive({f"maildir/ann/inbox/{i}.": bytes([i]) * 1000 for i in range(25)})
+    rows = pa.RecordBatch.from_pydict({"archive_name": ["a", "b"], "payload": [archive, archive[:100]]})
+    *members, broken = A.expand([rows], batch_bytes=4000)
+    assert [len(batch) for batch in members] == [4] * 6 + [1]
+    assert [c for batch in members for c in batch["content"].to_pylist()] == [bytes([i]) * 1000 for i in range(25)]
+    assert broken.to_pylist() == [{"archive_name": "b", "readable": False, "path": None, "content": None}]
 
 
 def test_truncated_archive_gives_nothing():
     payload = make_archive({f"maildir/ann/inbox/{i}.": MESSAGE.encode() * 50 for i in range(20)})
-    readable, members, files = A.read_archive(payload[: len(payload) // 2])
+    readable, members, messages = A.check_archive(payload[: len(payload) // 2])
     assert not readable
-    assert files == []
+    assert messages == 0
     assert 0 < members < 20
 
 
 def test_bad_checksum_is_unreadable():
     payload = bytearray(make_archive(MEMBERS))
     payload[-8] ^= 0xFF
-    readable, _, files = A.read_archive(bytes(payload))
-    assert not readable and files == []
+    readable, _, messages = A.check_archive(bytes(payload))
+    assert not readable and messages == 0
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,13 +10,24 @@ from mailyard.schemas import EMAIL_COLUMNS
 
 def test_split_records_handles_quotes_and_line_breaks():
     text = 'a,"b, c",d\r\n"multi\nline","say ""hi""",\r\nlast,,x'
-    out = L.split_records(text)
+    out = list(L.split_records(text))
     assert [r for r, _ in out] == ['a,"b, c",d', '"multi\nline","say ""hi""",', "last,,x"]
     assert [f for _, f in out] == [["a", "b, c", "d"], ["multi\nline", 'say "hi"', None], ["last", None, "x"]]
 
 
 def test_split_records_empty_text():
-    assert L.split_records("") == []
+    assert list(L.split_records("")) == []
+
+
+def test_records_leave_in_bounded_batches():
+    when = pa.array([dt.datetime(2002, 1, 1)] * 2, pa.timestamp("us", tz="UTC"))
+    content = [b"".join(b"%02d,%s\r\n" % (i, b"x" * 97) for i in range(25)), None]
+    file = pa.RecordBatch.from_arrays([pa.array(["a", "b"]), pa.array(["emails"] * 2), when, pa.array(content)], ["file_name", "kind", "exported_at", "content"])
+    batches = list(L.record_batches([file], batch_bytes=400))
+    assert [len(batch) for batch in batches] == [4] * 6 + [1]
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    assert [row["record_no"] for row in rows] == list(range(1, 26))
+    assert rows[24]["fields"] == ["24", "x" * 97] and rows[24]["file_name"] == "a"
 
 
 def email_record(**over):

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.dates import epoch_seconds, utc_date
 from mailyard.operators import graph, legacy, roster, sketches
-from mailyard.sources.archives import read_archive
+from mailyard.sources.archives import check_archive
 from mailyard.sources.interchange import export_users
 
 
 def test_csv_records_lose_nothing():
     long = "b" * 1_000_000
     text = f'a,"{long}\r\nmore ""x""",c\r\nlone\rCR,and\nLF,mid"quote\r\n\r\nopen,"never closed\r\n,end'
-    records = legacy.split_records(text)
+    records = list(legacy.split_records(text))
     assert "\r\n".join(raw for raw, _ in records) == text
     assert [fields for _, fields in records] == [
         ["a", f'{long}\r\nmore "x"', "c"],
@@ -40,10 +40,10 @@ def test_an_archive_damaged_in_the_middle_gives_nothing():
             info.size = 600
             tar.addfile(info, io.BytesIO(b"x" * 600))
     data = bytearray(raw.getvalue())
-    assert read_archive(gzip.compress(bytes(data)))[:2] == (True, 5)
+    assert check_archive(gzip.compress(bytes(data)))[:2] == (True, 5)
     data[2 * 1536 : 2 * 1536 + 512] = b"\x55" * 512
-    readable, _, files = read_archive(gzip.compress(bytes(data)))
-    assert not readable and files == []
+    readable, _, files = check_archive(gzip.compress(bytes(data)))
+    assert not readable and files == 0
 
 
 def test_dates_outside_the_clock_and_the_session_zone(spark):
