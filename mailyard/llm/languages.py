@@ -190,7 +190,7 @@ def identify(docs: DataFrame, model: LanguageModel, keys: list[str | Column], te
     (runs of letters) in order.
     """
     keyed = docs.select(*keys, F.col(text).cast("string").alias("_text"))
-    names = keyed.columns[:-1]
+    names = [f"key{i}" for i in range(len(keyed.columns) - 1)]  # own names may be those of the new columns
     script_of = _script_of()
     labels = np.array([*model.languages, UNKNOWN], object)
 
@@ -228,5 +228,6 @@ def identify(docs: DataFrame, model: LanguageModel, keys: list[str | Column], te
             own = [rows.column(i) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays([*own, lang, pa.array(score), spans], [*names, "lang_pred", "score", "spans"])
 
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in keyed.drop("_text").schema)
-    return keyed.mapInArrow(label, f"{schema}lang_pred string, score double, spans array<{SPAN}>")
+    schema = "".join(f"{name} {f.dataType.simpleString()}, " for name, f in zip(names, keyed.schema))
+    found = keyed.mapInArrow(label, f"{schema}lang_pred string, score double, spans array<{SPAN}>")
+    return found.toDF(*keyed.columns[:-1], "lang_pred", "score", "spans")

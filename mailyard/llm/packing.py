@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailyard.llm.columns import put_back, set_aside
 from mailyard.llm.ranking import number_within
 from mailyard.llm.tokens import encoder
 from mailyard.session import materialize, run_dir
@@ -73,8 +74,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     NULL in both columns. ``pieces`` is written to the shared folder first,
     because it is read twice.
     """
-    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    pieces = materialize(pieces.select(*columns), f"{run_dir(pieces.sparkSession, 'packing')}/pieces")
+    names = pieces.columns
+    pieces = materialize(set_aside(pieces, "length"), f"{run_dir(pieces.sparkSession, 'packing')}/pieces")
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     lengths = {r.length: r.n for r in pieces.where(fits).groupBy("length").agg(F.count("*").alias("n")).collect()}
     places = plan_places(lengths, capacity)
@@ -87,13 +88,12 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             row = table[np.searchsorted(keys, (length << 44) + rank, "right") - 1].T
             nth = rank - row[1]
             found = [pa.array(row[4] + nth // row[3]), pa.array(row[5] + nth % row[3] * row[0])]
-            own = [batch.column(c) for c in columns]
-            yield pa.RecordBatch.from_arrays(own + found, [*columns, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([batch.column("length"), batch.column("row"), *found], ["length", "row", "sequence_id", "offset"])
 
-    ranked = number_within(pieces.where(fits), "length", columns, "_rank").select(*columns, "_rank")
+    ranked = number_within(pieces.where(fits), "length", ["row"], "_rank").select("length", "row", "_rank")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     placed = ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
-    return placed.unionByName(pieces.where(~fits), allowMissingColumns=True)
+    return put_back(placed.unionByName(pieces.where(~fits), allowMissingColumns=True), names, "sequence_id", "offset")
 
 
 def plan_places(lengths: dict[int, int], capacity: int) -> list[Place]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailyard.llm.columns import put_back, set_aside
 from mailyard.llm.ranking import number_within
 from mailyard.session import materialize, run_dir
 
@@ -92,7 +93,8 @@ def shard(rows: DataFrame, group: str, size: str, shards: int | None = None, cap
     other. With fewer rows than shards, some shards stay empty. ``rows`` is
     read three times, so pass something narrow that is stored.
     """
-    rows = rows.withColumn("_group", F.sha2(F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")), 256))
+    columns = rows.columns
+    rows = set_aside(rows, *dict.fromkeys([group, size])).withColumn("_group", F.sha2(F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")), 256))
     groups = rows.groupBy("_group").agg(F.sum(size).alias("_size"))
     total = groups.agg(F.sum("_size")).first()[0] or 0
     parcels = max(parcels, PARCELS_PER_SHARD * (shards or -(-total // capacity)))
@@ -109,14 +111,13 @@ def shard(rows: DataFrame, group: str, size: str, shards: int | None = None, cap
     placed, _ = best_fit_decreasing(sizes, capacity or smallest_capacity(sizes, shards))
     plan = rows.sparkSession.createDataFrame([(r._item, s) for r, s in zip(items, placed, strict=True)], "_item string, shard int")
     own, parcelled = F.broadcast(plan.withColumnRenamed("shard", "_own")), F.broadcast(plan.withColumnRenamed("shard", "_parcel"))
-    return (
-        rows.drop("shard")
-        .join(own.withColumnRenamed("_item", "_group"), "_group", "left")
+    dealt = (
+        rows.join(own.withColumnRenamed("_item", "_group"), "_group", "left")
         .withColumn("_item", parcel)
         .join(parcelled, "_item", "left")
         .withColumn("shard", F.coalesce("_own", "_parcel"))
-        .drop("_group", "_item", "_own", "_parcel")
     )
+    return put_back(dealt, columns, "shard")
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:

@@ -117,4 +117,5 @@ def without_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) ->
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")
     kept = near_duplicates(docs, words, radius).groupBy("simhash_group").agg(F.min(place).alias("_kept")).select("_kept")
     own = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"))
-    return docs.withColumn("_kept", own).join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).drop("_kept")
+    rows = docs.select(F.struct("*").alias("row"), own.alias("_kept"))
+    return rows.join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).select("row.*")

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailyard.llm.columns import put_back, set_aside
 from mailyard.llm.tokens import binary_array, byte_slices, joined_bytes
 from mailyard.session import materialize, run_dir
 
@@ -181,17 +182,19 @@ def repeated_spans(docs: DataFrame, size: int = 50) -> DataFrame:
 def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the words of every window of ``size`` words that a smaller ``doc_id`` has too.
 
-    Adds ``n_words`` (before) and ``n_removed``. A removed word takes the white
+    Adds ``n_words`` (before) and ``n_removed``, in place of own columns of these names. A removed word takes the white
     space after it along; all else in the text stays as it is. NULL texts stay
     NULL, with no words. Documents without an id come after all others, and
     rows with the same id do not remove each other's words.
     """
+    columns = docs.columns
+    docs = set_aside(docs, doc_id, text)
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST))
     content_key = F.xxhash64(F.col(text).cast("string"))
     content = F.col(text).cast("binary")
     keyed = docs.select(key.alias("id"), content_key.alias("text"), F.coalesce(content, F.lit(b"")).alias("content"))
     spans = repeated_spans(keyed, size).select(F.col("id").alias("_id"), F.col("text").alias("_key"), F.col("spans").alias("_spans"))
-    own = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    own = docs.columns
     joined = docs.select(*own, key.alias("_id"), content_key.alias("_key")).join(spans, ["_id", "_key"], "left")
     place = own.index(text)
 
@@ -220,4 +223,5 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(words.of_text)), pa.array(removed)], [*own, "n_words", "n_removed"])
 
     schema = "".join(f"`{f.name}` {'string' if f.name == text else f.dataType.simpleString()}, " for f in docs.select(*own).schema)
-    return joined.select(*own, "_spans").mapInArrow(cut, f"{schema}n_words long, n_removed long")
+    found = joined.select(*own, "_spans").mapInArrow(cut, f"{schema}n_words long, n_removed long")
+    return put_back(found, columns, "n_words", "n_removed")
