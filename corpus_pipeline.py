@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.llm import decontamination, languages, packing, simhash, substrings, tokens
+from mailyard.llm.columns import put_back, set_aside
 from mailyard.session import materialize, run_dir
 
 
@@ -21,8 +22,8 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = languages.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(docs, model, [F.struct("*").alias("row")])
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")
+    found = languages.identify(set_aside(docs, "text"), model, ["text", "row"])
+    return put_back(found.where(F.col("lang_pred") != languages.UNKNOWN), docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,16 +33,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages of 50 or more words stay in the first document that has them. Documents left empty go."""
-    cut = substrings.remove_repeats(docs).where("n_removed < n_words or n_words = 0")
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    cut = substrings.remove_repeats(set_aside(docs, "doc_id", "text")).where("n_removed < n_words or n_words = 0")
+    left = put_back(cut, docs.columns)
+    return left.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the ``benchmark`` table."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
-    found = decontamination.contaminated(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(found, "_key", "left_anti").drop("_key")
+    rows = docs.select(F.struct("*").alias("row"), "text", F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"))
+    found = decontamination.contaminated(rows.select(F.col("key").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(found, "key", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
