@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from mailyard.operators import bursts as B
 from mailyard.operators import conversations as V
 from mailyard.operators import directory as U
 from mailyard.operators import edges as E
@@ -403,6 +404,17 @@ def label_propagation_communities(spark: SparkSession, root: str) -> DataFrame:
     return G.label_propagation(_edges(spark, root, "label_propagation_communities"), 10)
 
 
+def core_correspondents(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each address sits in the tightly knit core of the correspondence graph."""
+    return G.core_numbers(_edges(spark, root, "core_correspondents"))
+
+
+def mail_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a sender wrote far more often than usual."""
+    emails = Ingest(spark, root).written("mail_bursts", *_FROM_BODY).emails
+    return B.sender_bursts(T.dedupe_mailbox_copies(emails.where("message_id is not null")))
+
+
 def triangle_counts(spark: SparkSession, root: str) -> DataFrame:
     return G.triangle_counts(_edges(spark, root, "triangle_counts"))
 
