@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import product
 from typing import NamedTuple
@@ -64,6 +64,11 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """
     nodes, blocks = [Node(-1, "page", "", 0)], []
     stack, text, links, at = [0], [], 0, 0
+    opened: Counter[str] = Counter()  # tags on the stack: a stray end tag needs no search
+
+    def close(depth: int) -> None:
+        opened.subtract(nodes[i].tag for i in stack[depth:])
+        del stack[depth:]
 
     def flush() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -91,18 +96,17 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         flush()
         links = 0
         if token[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if nodes[stack[depth]].tag == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if nodes[stack[depth]].tag == tag))
             continue
         top = nodes[stack[-1]].tag
         if top == "p" and tag in _ENDS_P or top == tag and tag in _ITEMS:
-            stack.pop()
+            close(len(stack) - 1)
         label = _LABEL.search(token[4])
         nodes.append(Node(stack[-1], tag, token[4], int(label[1]) if label else nodes[stack[-1]].label))
         if tag not in _EMPTY:
             stack.append(len(nodes) - 1)
+            opened[tag] += 1
     text.append(page[at:])
     flush()
     for node in nodes:
