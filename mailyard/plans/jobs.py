@@ -458,7 +458,9 @@ def users_by_department(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "users_by_department")
     grouped = O.department_groups(ing.users, ing.tables.staff_roster)
     grouped.write.partitionBy("department").parquet(f"{work}/directory")
-    return O.users_by_department(spark.read.parquet(f"{work}/directory"))
+    written = spark.read.schema(grouped.schema).parquet(f"{work}/directory")
+    # As for emails: folders hold an empty name as NULL, and may hold one that looks like a number.
+    return O.users_by_department(written.fillna("", ["department"]))
 
 
 def employee_estimate_without_lists(spark: SparkSession, root: str) -> DataFrame:
