@@ -15,51 +15,71 @@ them. Times are whole seconds, which bounds the gaps of a month.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyard.functions.dates import epoch_seconds
 from mailyard.functions.text import strip
-
-
-def month_effect(gains: Iterable[float], entry: float) -> tuple[float, float, float]:
-    """``shift, low, high``: after these gaps, an advantage ``d`` has become ``min(high, max(low, d + shift))``."""
-    shift, low, high = 0.0, -math.inf, math.inf
-    for gain in gains:
-        shift += gain
-        low, high = (min(0.0, max(-entry, bound)) + gain for bound in (low, high))
-    return shift, low, high
-
-
-def advantages(gains: Iterable[float], entry: float, before: float) -> list[float]:
-    """The advantage of being inside a burst after each gap, from that ``before`` the first."""
-    found = []
-    for gain in gains:
-        before = min(0.0, max(-entry, before)) + gain
-        found.append(before)
-    return found
-
-
-def _effects(gaps: pd.DataFrame) -> pd.DataFrame:
-    gaps = gaps.sort_values("at")
-    effect = month_effect(gaps["gain"], gaps["entry"].iloc[0])
-    return pd.DataFrame([(gaps["sender"].iloc[0], gaps["month"].iloc[0], *effect)], columns=["sender", "month", "shift", "low", "high"])
-
-
-def _months_joined(months: pd.DataFrame) -> pd.DataFrame:
-    before, found = -math.inf, []
-    for month in months.sort_values("month").itertuples():
-        found.append((month.sender, month.month, before))
-        before = min(month.high, max(month.low, before + month.shift))
-    return pd.DataFrame(found, columns=["sender", "month", "before"])
-
-
-def _advantages(gaps: pd.DataFrame) -> pd.DataFrame:
-    gaps = gaps.sort_values("at")
-    return gaps.drop(columns="before").assign(advantage=advantages(gaps["gain"], gaps["entry"].iloc[0], gaps["before"].iloc[0]))
+from mailyard.session import materialize, run_dir
+
+_EFFECT = ["sender", "month", "shift", "low", "high"]
+
+
+def _held(advantage: float, entry: float) -> float:
+    """The advantage of being inside a burst before a gap, given that both states can be entered."""
+    return min(0.0, max(-entry, advantage))
+
+
+def _month_effects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``shift, low, high`` of each month: an advantage ``d`` becomes ``min(high, max(low, d + shift))``."""
+    month, effect = None, None
+    for batch in batches:
+        done = []
+        for sender, number, gain, entry in zip(*(batch.column(c).to_pylist() for c in ("sender", "month", "gain", "entry")), strict=True):
+            if month != (sender, number):
+                done += [(*month, *effect)] if month else []
+                month, effect = (sender, number), (0.0, -math.inf, math.inf)
+            shift, low, high = effect
+            effect = shift + gain, _held(low, entry) + gain, _held(high, entry) + gain
+        if done:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*done, strict=True))), _EFFECT)
+    if month:
+        yield pa.RecordBatch.from_arrays([pa.array([value]) for value in (*month, *effect)], _EFFECT)
+
+
+def _months_joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The advantage ``before`` each month of a sender."""
+    current, advantage = None, -math.inf
+    for batch in batches:
+        before = []
+        for sender, shift, low, high in zip(*(batch.column(c).to_pylist() for c in ("sender", "shift", "low", "high")), strict=True):
+            if sender != current:
+                current, advantage = sender, -math.inf
+            before.append(advantage)
+            advantage = min(high, max(low, advantage + shift))
+        yield pa.RecordBatch.from_arrays([batch.column("sender"), batch.column("month"), pa.array(before, pa.float64())], ["sender", "month", "before"])
+
+
+def _advantages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each month with the ``advantage`` after each gap, in place of that ``before`` the month."""
+    month, advantage = None, 0.0
+    for batch in batches:
+        after = []
+        columns = (batch.column(c).to_pylist() for c in ("sender", "month", "gain", "entry", "before"))
+        for sender, number, gain, entry, before in zip(*columns, strict=True):
+            if month != (sender, number):
+                month, advantage = (sender, number), before
+            advantage = _held(advantage, entry) + gain
+            after.append(advantage)
+        yield batch.drop_columns("before").append_column("advantage", pa.array(after, pa.float64()))
+
+
+def _in_order(rows: DataFrame, keys: list[str], order: str, step: Callable, schema: str) -> DataFrame:
+    """Run ``step`` over the rows of each task, sorted; rows that agree in ``keys`` are together."""
+    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(step, schema)
 
 
 def sender_bursts(messages: DataFrame) -> DataFrame:
@@ -73,7 +93,7 @@ def sender_bursts(messages: DataFrame) -> DataFrame:
         .where("sender != '' and date is not null")
         .groupBy("sender", "date")
         .agg(F.count("*").alias("n"))
-        .select("sender", epoch_seconds(F.col("date")).alias("at"), "date", "n", F.date_format("date", "yyyyMM").cast("int").alias("month"))
+        .select("sender", epoch_seconds(F.col("date")).alias("at"), "date", "n", F.date_format("date", "yyyyMM").cast("long").alias("month"))
     )
     by_sender = Window.partitionBy("sender")  # over months, not messages
     earlier = by_sender.orderBy("month")
@@ -94,12 +114,16 @@ def sender_bursts(messages: DataFrame) -> DataFrame:
         .where("previous is not null")
         .select("sender", "month", "at", "n", "date", F.col("previous.date").alias("since"), F.col("previous.n").alias("since_n"), gain.alias("gain"), F.log("gaps").alias("entry"))
     )
-    keys = "sender string, month int"
-    effects = gaps.select("sender", "month", "at", "gain", "entry").groupBy("sender", "month").applyInPandas(_effects, f"{keys}, shift double, low double, high double")
-    before = effects.groupBy("sender").applyInPandas(_months_joined, f"{keys}, before double")
+    folder = run_dir(messages.sparkSession, "sender_bursts")
+    gaps = materialize(gaps, f"{folder}/gaps")
+    keys = "sender string, month long"
+    month = ["sender", "month"]
+    effects = _in_order(gaps.select(*month, "at", "gain", "entry"), month, "at", _month_effects, f"{keys}, shift double, low double, high double")
+    before = _in_order(effects, ["sender"], "month", _months_joined, f"{keys}, before double")
     schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in gaps.schema)
-    labelled = gaps.join(before, ["sender", "month"]).select(*gaps.columns, "before").groupBy("sender", "month").applyInPandas(_advantages, f"{schema}advantage double")
-    return _runs(labelled.withColumn("burst", F.when(F.col("advantage") > 0, True).when(F.col("advantage") < -F.col("entry"), False)))
+    labelled = _in_order(gaps.join(before, month).select(*gaps.columns, "before"), month, "at", _advantages, f"{schema}advantage double")
+    decided = F.when(F.col("advantage") > 0, True).when(F.col("advantage") < -F.col("entry"), False)
+    return _runs(materialize(labelled.withColumn("burst", decided), f"{folder}/labelled"))
 
 
 def _runs(gaps: DataFrame) -> DataFrame:
