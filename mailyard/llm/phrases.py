@@ -127,7 +127,7 @@ def _bits(frequent: DataFrame) -> np.ndarray:
     """One bit for every frequent fingerprint, in a table of bounded size."""
     size = min(MOST_BITS, max(1 << 16, 1 << (16 * frequent.count()).bit_length()))
     slot = F.col("fingerprint").bitwiseAND(F.lit(size - 1))
-    marks = frequent.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(fingerprint & 63 as int))").alias("bit"))
+    marks = frequent.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(fingerprint & 63 as int))").alias("bit"))
     found = marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
     bits = np.zeros(size // 64, np.int64)
     bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
