@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from mailyard.operators import bridges, groups
 from mailyard.operators import bursts as B
 from mailyard.operators import conversations as V
 from mailyard.operators import directory as U
@@ -409,6 +410,17 @@ def core_correspondents(spark: SparkSession, root: str) -> DataFrame:
     return G.core_numbers(_edges(spark, root, "core_correspondents"))
 
 
+def bridge_correspondents(spark: SparkSession, root: str) -> DataFrame:
+    """The share of shortest correspondence paths that run through each address."""
+    return bridges.betweenness(_edges(spark, root, "bridge_correspondents"))
+
+
+def recipient_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 groups of people whom messages most often address together."""
+    emails = Ingest(spark, root).written("recipient_groups", *_FROM_BODY).emails
+    return groups.recipient_groups(T.dedupe_mailbox_copies(emails.where("message_id is not null")))
+
+
 def mail_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which a sender wrote far more often than usual."""
     emails = Ingest(spark, root).written("mail_bursts", *_FROM_BODY).emails
