@@ -1,4 +1,4 @@
-"""Earlier messages recovered from the quotes in later ones."""
+"""Earlier messages, and the people in them, recovered from the quotes in later ones."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions.dates import epoch_seconds
+from mailyard.functions.text import strip
 from mailyard.operators.terms import body_terms
 from mailyard.operators.threads import quoted_blocks, thread_key
 
@@ -79,3 +80,36 @@ def recovered_messages(parsed: DataFrame) -> DataFrame:
     key = ["quoted_from", "sent_at", "thread"]
     found = wanted.join(sent, ["thread", "day", "name"]).where(near & named).select(*key).distinct().withColumn("archived", F.lit(True))
     return quotes.join(found, key, "left").select(*key, "quoted_to", "quotes", "first_quoted_in", F.coalesce("archived", F.lit(False)).alias("archived"))
+
+
+def _person(name: Column) -> Column:
+    """``ann lee`` for ``Lee, Ann <x@y>`` and ``Ann Lee [mailto:x@y]``; empty if no word is left."""
+    return F.array_join(F.array_sort(F.array_distinct(body_terms(F.regexp_extract(name, r"^[^<\[]*", 0)))), " ")
+
+
+def quoted_users(parsed: DataFrame) -> DataFrame:
+    """People named in quoted messages, and the address each of them writes from, if the archive knows it.
+
+    ``parsed`` has the accepted messages with their X-From header (``x_from_h``).
+    Letter case, word order and punctuation of a name don't matter. Of several
+    addresses, the one that most messages show beside the name counts.
+    """
+    names = F.concat(F.array(F.coalesce("quoted_from", F.lit(""))), F.split(F.coalesce("quoted_to", F.lit("")), ";"))
+    named = (
+        quoted_blocks(parsed, quoted_from="From", quoted_to="To")
+        .select("source_folder", F.explode(F.array_distinct(F.transform(names, _person))).alias("person"))
+        .where("person != ''")
+        .groupBy("person")
+        .agg(F.count("*").alias("mentions"), F.min("source_folder").alias("first_quoted_in"))
+    )
+    addresses = (
+        parsed.select(_person(F.col("x_from_h")).alias("person"), strip(F.col("sender")).alias("address"))
+        .where("person != '' and address != ''")
+        .groupBy("person", "address")
+        .agg(F.count("*").alias("n"))
+        .groupBy("person")
+        .agg(F.count("*").alias("addresses"), F.min(F.struct(-F.col("n"), "address")).alias("most"))
+    )
+    return named.join(addresses, "person", "left").select(
+        "person", "mentions", "first_quoted_in", F.coalesce("addresses", F.lit(0).cast("long")).alias("addresses"), F.col("most.address").alias("email_address")
+    )

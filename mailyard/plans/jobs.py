@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from mailyard.operators import bridges, groups
+from mailyard.operators import bridges, groups, history, topics
 from mailyard.operators import bursts as B
 from mailyard.operators import conversations as V
 from mailyard.operators import directory as U
@@ -90,6 +90,14 @@ def emails_table(spark: SparkSession, root: str) -> DataFrame:
     return M.accepted(parsed)
 
 
+def emails_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of every message with the time it was current, and return the written table."""
+    tables = MailTables(spark, root)
+    files = tables.mail_files.select("path", F.col("modified").alias("at"), "content")
+    landed = tables.table("mail_landings").select("path", F.col("landed_at").alias("at"), "content")
+    return materialize(history.emails_history(files.unionByName(landed)), f"{run_dir(spark, 'emails_history')}/history")
+
+
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.reject_summary(Ingest(spark, root).parsed)
 
@@ -334,11 +342,21 @@ def quoted_messages(spark: SparkSession, root: str) -> DataFrame:
     return T.quoted_messages(Ingest(spark, root).emails)
 
 
+def _with_quotes(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Accepted messages as quotes are matched with them: X-From header, and a body only where it quotes something."""
+    parsed = Ingest(spark, root).parsed.where("reject_reason is null")
+    needed = ["source_folder", "sender", "subject", "date", "x_from_h", "is_chain", F.when(F.col("is_chain"), F.col("body")).alias("body")]
+    return materialize(parsed.select(*needed), f"{run_dir(spark, job)}/parsed")
+
+
 def recover_quoted_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages known from quotes in chain bodies, and whether the archive has them."""
-    parsed = Ingest(spark, root).parsed.where("reject_reason is null")
-    needed = ["source_folder", "subject", "date", "x_from_h", "is_chain", F.when(F.col("is_chain"), F.col("body")).alias("body")]
-    return N.recovered_messages(materialize(parsed.select(*needed), f"{run_dir(spark, 'recover_quoted_messages')}/parsed"))
+    return N.recovered_messages(_with_quotes(spark, root, "recover_quoted_messages"))
+
+
+def quoted_users(spark: SparkSession, root: str) -> DataFrame:
+    """People named in quoted messages, with the address each writes from."""
+    return N.quoted_users(_with_quotes(spark, root, "quoted_users"))
 
 
 def folder_classifier(spark: SparkSession, root: str, since: str = "2001-07-01 00:00:00") -> DataFrame:
@@ -353,6 +371,16 @@ def folder_classifier(spark: SparkSession, root: str, since: str = "2001-07-01 0
     return D.predict(emails.where(~earlier), f"{work}/model")
 
 
+def topic_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn what message bodies are about, each message once, and name every email's main topic."""
+    model = f"{run_dir(spark, 'topic_model')}/model"
+    emails = Ingest(spark, root).written("topic_model").emails
+    if topics.train(materialize(T.dedupe_mailbox_copies(emails).select("source_folder", "body"), f"{model}-messages"), model):
+        return topics.label(emails, model)
+    unknown = F.lit(None)
+    return emails.select("source_folder", unknown.cast("int").alias("topic"), unknown.cast("double").alias("share"), unknown.cast("string").alias("topic_words"))
+
+
 def dedupe_mailbox_copies(spark: SparkSession, root: str) -> DataFrame:
     return T.dedupe_mailbox_copies(Ingest(spark, root).emails)
 

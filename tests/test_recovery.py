@@ -56,6 +56,39 @@ def test_recovered_messages_equal_a_plain_search(spark):
     assert {r[-1] for r in found} == {True, False}
 
 
+def test_quoted_users_equal_a_plain_search(spark):
+    chance = random.Random(4)
+    forms = ["Ann Lee", "Lee, Ann <ann@x>", "LEE ann [mailto:a@x]", "Bob Ray", "Cy; Ray, Bob", "?! <ann lee>", "", None]
+    rows, blocks = messages(4, 150), {}
+    for row in rows:
+        row["x_from_h"] = chance.choice([*forms[:4], "cy", "", None])
+        row["sender"] = chance.choice([" ann@corp.example", "ann@corp.example", "bob@corp.example", "cy@x.example", " ", None])
+        quotes = [(chance.choice(forms[:4] + forms[5:]), chance.choice(forms)) for _ in range(chance.choice([0, 1, 2]))]
+        text = [f"\nFrom: {a or ''}\r\nTo:\t{b or ''}\nTo: Zed\n\nFrom: Zed\n" for a, b in quotes]
+        row["is_chain"], row["body"] = bool(quotes), "From: Zed\n" + "".join("-----Original Message-----" + t for t in text)
+        blocks[row["source_folder"]] = quotes
+
+    def person(name):
+        return " ".join(sorted(set(re.findall("[a-z]+", re.split(r"[<\[]", name or "")[0].lower()))))
+
+    named, linked = {}, {}
+    for path, quotes in blocks.items():
+        for sender, to in quotes:
+            for who in {person(name) for name in [sender, *(to or "").split(";")]} - {""}:
+                named.setdefault(who, []).append(path)
+    for row in rows:
+        if (row["sender"] or "").strip():
+            linked.setdefault(person(row["x_from_h"]), []).append(row["sender"].strip())
+    expected = []
+    for who, paths in named.items():
+        known = linked.get(who, [])
+        best = min(set(known), key=lambda a: (-known.count(a), a), default=None)
+        expected.append((who, len(paths), min(paths), len(set(known)), best))
+    headers = spark.createDataFrame([(r["source_folder"], r["x_from_h"]) for r in rows], "source_folder string, x_from_h string")
+    assert rows_of(recovery.quoted_users(table(spark, rows).join(headers, "source_folder"))) == in_order(expected)
+    assert {who for who, *_ in expected} == {"ann lee", "bob ray", "cy"}
+
+
 def test_folders_are_learned_from_filed_mail(spark, scratch):
     rows = messages(8, 400)
     for i, row in enumerate(rows):
