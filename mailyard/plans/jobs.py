@@ -37,6 +37,7 @@ from mailyard.schemas import DEFAULT_DOMAIN, EMAILS
 from mailyard.session import materialize, run_dir
 from mailyard.sources import archives as A
 from mailyard.sources import interchange as C
+from mailyard.sources import mbox
 from mailyard.sources.mailbox import is_message_path
 from mailyard.streaming import mail_stream as W
 from mailyard.tables import MailTables
@@ -704,6 +705,12 @@ class RoundTripError(RuntimeError):
     """Rows read back from interchange files differ from the rows written."""
 
 
+def export_mbox(spark: SparkSession, root: str) -> DataFrame:
+    """Write the mailbox tree as one mbox file per folder and return the manifest."""
+    target = run_dir(spark, "export_mbox")
+    return materialize(mbox.export_mbox(Ingest(spark, root).files, f"{target}/mail"), f"{target}/manifest")
+
+
 def export_interchange_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write emails and landing users as CSV; check that both load back unchanged.
 
