@@ -94,9 +94,7 @@ def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """E-mail addresses, IP addresses, payment cards and phone numbers of every document, by place."""
     found = personal_data.find(documents(spark, root), ["doc_id"])
-    counts = [
-        F.size(F.filter("standard", lambda s, number=number: s["kind"] == number)).cast("long").alias(f"n_{kind}")
-        for number, kind in enumerate(personal_data.KINDS)
-    ]
+    kinds = F.transform("standard", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(number).eqNullSafe)).cast("long").alias(f"n_{kind}") for number, kind in enumerate(personal_data.KINDS)]
     spans = personal_data.written("all").alias("spans")
     return found.select("row.doc_id", *counts, F.sha2(personal_data.written("standard"), 256).alias("base_sha256"), spans)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from mailyard.llm import personal_data
+from mailyard.llm import jobs, personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -88,3 +88,10 @@ def test_reliable_labelers_are_recognised():
 @pytest.mark.parametrize("texts", [[], [None], ["nothing here"]])
 def test_texts_without_personal_data(spark, texts):
     assert search(spark, texts) == {i: ([], []) for i in range(len(texts))}
+
+
+def test_counts_are_per_kind(spark, scratch):
+    texts = ["+44 20 7946 0000", "10.0.0.1 and 10.0.0.2, a@b.co, 4111 1111 1111 1111, c@d.org", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in jobs.personal_data_spans(spark, scratch).collect()}
+    assert found == {0: (0, 0, 0, 1), 1: (2, 2, 1, 0), 2: (0, 0, 0, 0)}
