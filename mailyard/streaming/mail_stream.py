@@ -22,6 +22,9 @@ from mailyard.sources.mailbox import current_files, is_message_path
 MAIL_FILES_SCHEMA = "path string, modified timestamp, length bigint, content binary"
 MAIL_LANDINGS_SCHEMA = "path string, landed_at timestamp, content binary"
 
+# Every batch has a fixed cost, so many small files share one. A larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
 # An arrival is late when it lands more than this many seconds after its Date.
 LATE_SECONDS = 30 * 24 * 3600
 
@@ -36,17 +39,18 @@ def _is_dir(path: str) -> bool:
     return fs.get_file_info(base).type == pafs.FileType.Directory
 
 
-def landing_stream(spark: SparkSession, root: str, table: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of a delivery as a stream, with ``files_per_batch`` landed files in each batch."""
+def landing_stream(spark: SparkSession, root: str, table: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table of a delivery as a stream, in batches of ``BATCH_BYTES`` or else of ``files_per_batch`` landed files."""
     path = f"{root.rstrip('/')}/{table}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if _is_dir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
-def mail_file_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
-    """``mail_files`` of a delivery as a stream, one landed file per batch."""
+def mail_file_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """``mail_files`` of a delivery as a stream."""
     return landing_stream(spark, root, "mail_files", MAIL_FILES_SCHEMA, files_per_batch)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from golden import GOLDEN
 from mailyard.operators import messages as M
+from mailyard.plans import jobs
 from mailyard.sources.mailbox import scan_mailbox
 from mailyard.streaming import mail_stream as W
 
@@ -88,3 +89,11 @@ def test_stream_dedupe_keeps_first_arrival(spark, scratch, landing):
     for key, row in want.items():
         assert got[key].first_path == row.f.path
         assert got[key].arrivals == row.n
+
+
+@pytest.mark.parametrize("job", ["stream_late_arrivals"])
+def test_small_files_share_a_batch(spark, scratch, landing, job):
+    for number, row in enumerate(landed_rows()[:4]):
+        write_part(f"{landing}/mail_files.parquet", f"part-{number}.parquet", [row])
+    assert getattr(jobs, job)(spark, landing, f"{scratch}/target").count() > 0
+    assert [name for name in os.listdir(f"{scratch}/target/checkpoint/commits") if not name.startswith(".")] == ["0"]
