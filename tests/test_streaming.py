@@ -91,7 +91,7 @@ def test_stream_dedupe_keeps_first_arrival(spark, scratch, landing):
         assert got[key].arrivals == row.n
 
 
-@pytest.mark.parametrize("job", ["stream_late_arrivals", "stream_dedupe_messages", "stream_hourly_forwards", "stream_ingest_mail"])
+@pytest.mark.parametrize("job", ["stream_late_arrivals", "stream_dedupe_messages", "stream_hourly_forwards", "stream_ingest_mail", "stream_sender_daily_counts"])
 def test_small_files_share_a_batch(spark, scratch, landing, job):
     for number, row in enumerate(landed_rows()[:4]):
         write_part(f"{landing}/mail_files.parquet", f"part-{number}.parquet", [row])
