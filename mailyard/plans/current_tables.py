@@ -1,14 +1,15 @@
 """Emails, rejects and users kept current as mailbox files change, without a rebuild.
 
-Two tables stand below one location. ``messages`` has the newest version of
-every path, removed ones included: the raw file and its parsed columns.
+Two tables stand below one location. ``messages`` is a log of the versions of
+every path, removals included: the raw file and its parsed columns. A change
+adds its versions and rewrites none; the last version of a path counts.
 ``names`` counts, for every address and name, the messages that give them. So a
-changed or removed message can take back what it gave before. Both are divided
-by hash into buckets.
+changed or removed message can take back what it gave before. It is small,
+divided by hash into buckets, and only buckets that change are rewritten.
 
-A set of changes rewrites only the buckets it falls into, in new folders. One
-small file, written last, then names the folders that count. A run that stops
-earlier leaves the tables as they were, and changes applied again are no news.
+Everything is written to new folders. One small file, written last, then names
+the folders that count. A run that stops earlier leaves the tables as they
+were, and changes applied again are no news.
 """
 
 from __future__ import annotations
@@ -17,25 +18,43 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailyard.operators import directory as U
 from mailyard.operators import messages as M
 from mailyard.schemas import DEFAULT_DOMAIN, EMAIL_COLUMNS, EMAILS
 from mailyard.session import materialize
-from mailyard.sources.mailbox import is_message_path
+from mailyard.sources.mailbox import BROADCAST_BYTES, current_files, is_message_path
 
-_MESSAGES = "path string, at timestamp, content binary, reject_reason string, " + ", ".join(
+_MESSAGES = "path string, number long, at timestamp, content binary, reject_reason string, " + ", ".join(
     f"`{f.name}` {f.dataType.simpleString()}" for f in EMAILS
 )
 _NAMES = "email_address string, user_name string, is_employee boolean, messages long"
 _COUNTS = ["added", "changed", "removed", "emails", "rejects", "users"]
-_STATES = "number long, at timestamp, " + "".join(f"{c} long, " for c in _COUNTS) + "message_buckets map<int,string>, name_buckets map<int,string>"
+_STATES = "number long, at timestamp, " + "".join(f"{c} long, " for c in _COUNTS) + "messages string, name_buckets map<int,string>"
 
 
-def _is_email(row: str = "") -> Column:
-    return F.col(f"{row}content").isNotNull() & F.col(f"{row}reject_reason").isNull()
+_PEOPLE = [column for role in U.ROLES for column in role]
+#: What must be known of a version when another replaces it.
+_FACTS = ["path", "number", "at", "content", "reject_reason", *_PEOPLE]
+
+
+def _is_email() -> Column:
+    return F.col("content").isNotNull() & F.col("reject_reason").isNull()
+
+
+def _file_counts(spans: DataFrame) -> DataFrame:
+    """For every change ``number``: files added, changed and removed, and by how many the emails and rejects grew."""
+    was, now = F.col("old_digest").isNotNull(), F.col("digest").isNotNull()
+    was_email, is_email = F.coalesce("old_is_email", F.lit(False)), F.col("is_email")
+    return spans.groupBy("number").agg(
+        F.count_if(~was & now).alias("added"),
+        F.count_if(was & now & (F.col("old_digest") != F.col("digest"))).alias("changed"),
+        F.count_if(was & ~now).alias("removed"),
+        (F.count_if(is_email) - F.count_if(was_email)).alias("emails"),
+        (F.count_if(now & ~is_email) - F.count_if(was & ~was_email)).alias("rejects"),
+    )
 
 
 @dataclass
@@ -65,9 +84,13 @@ class CurrentTables:
         paths = [f"{path}/bucket={bucket}" for bucket, path in places.items() if only is None or bucket in only]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def _log(self) -> DataFrame:
+        folders = [r.messages for r in self.states().where("messages is not null").select("messages").collect()]
+        return self.spark.read.schema(_MESSAGES).parquet(*folders) if folders else self.spark.createDataFrame([], _MESSAGES)
+
     def _messages(self) -> DataFrame:
-        state = self._state()
-        return self._read(state.message_buckets if state else {}, _MESSAGES)
+        """The last version of every path."""
+        return current_files(self._log().withColumn("modified", F.col("number"))).drop("modified")
 
     def emails(self) -> DataFrame:
         return self._messages().where(_is_email()).select(*EMAIL_COLUMNS)
@@ -101,60 +124,85 @@ class CurrentTables:
         greatest content, in whatever order versions come. ``at`` NULL is
         earlier than all others. The argument ``at`` is kept with the counts.
         """
+        newest = current_files(files.where(is_message_path(F.col("path"))).select("path", F.col("at").alias("modified"), "content"))
+        self._append(newest.select("path", F.col("modified").alias("at"), "content", F.lit(0).alias("step")), [at])
+
+    def apply_each(self, files: DataFrame) -> None:
+        """Like one :meth:`apply` for every distinct ``at``, in ascending order, but in one pass over the tables."""
+        times = [r.at for r in files.select("at").distinct().orderBy("at").collect()]
+        if times:
+            steps = self.spark.createDataFrame(list(enumerate(times)), "step int, at timestamp")
+            versions = files.where(is_message_path(F.col("path"))).groupBy("path", "at").agg(F.max("content").alias("content"))
+            self._append(versions.join(F.broadcast(steps), "at").select("path", "at", "content", "step"), times)
+
+    def _last_versions(self, paths: DataFrame) -> DataFrame:
+        """The last version of each of ``paths``, as far as there is one."""
+        size = paths.agg(F.sum(F.octet_length("path") + 64)).first()[0] or 0
+        log = self._log().select(*_FACTS).join(F.broadcast(paths) if size <= BROADCAST_BYTES else paths, "path", "left_semi")
+        return log.groupBy("path").agg(F.max_by(F.struct(*_FACTS[1:]), "number").alias("last")).select("path", "last.*")
+
+    def _append(self, versions: DataFrame, times: list[dt.datetime | None]) -> None:
+        """Add ``path, at, content, step`` rows, one for a path and step, and one state for each step, which ``times`` lists."""
         state, run = self._state(), f"{self.location}/runs/{uuid.uuid4().hex}"
-        places, names = (state.message_buckets, state.name_buckets) if state else ({}, {})
-        version = F.max(F.struct("at", "content")).alias("new")
-        incoming = files.where(is_message_path(F.col("path"))).groupBy("path").agg(version)
-        if state:
-            touched = self._touched(files.where(is_message_path(F.col("path"))), "path")
-            old = self._read(places, _MESSAGES, touched)
-        else:
-            touched, old = set(), self._read({}, _MESSAGES)
-        stored = old.select("path", F.struct("at", "content").alias("old"))
-        newer = incoming.join(stored, "path", "left").where("old is null or new > old")
-        parsed = M.parsed_messages(newer.select("path", F.coalesce("new.content", F.lit(b"")).alias("content"), "new", F.col("old.content").alias("before")))
-        changes = materialize(
-            parsed.select("path", "new.*", "before", F.when(F.col("new.content").isNotNull(), F.col("reject_reason")).alias("reject_reason"), *EMAIL_COLUMNS),
-            f"{run}/changes",
-        )
-        columns = self.spark.createDataFrame([], _MESSAGES).columns
-        fresh = changes.select(*columns)
-        replaced = old.join(changes.select("path"), "path", "left_semi")
-        given, taken = [U.message_users(m.where(_is_email()).select(*EMAIL_COLUMNS), self.domain) for m in (fresh, replaced)]
+        first, names = (state.number + 1, state.name_buckets) if state else (0, {})
+        stored = materialize(self._last_versions(versions.select("path").distinct()), f"{run}/replaced") if state else self._log().select(*_FACTS)
+        old = stored.select("path", F.struct("at", "content").alias("old"))
+        newer = versions.join(old, "path", "left").where(F.col("old").isNull() | (F.struct("at", "content") > F.col("old"))) if state else versions
+        parsed = M.parsed_messages(newer.select("path", "at", "step", F.coalesce("content", F.lit(b"")).alias("content"), F.col("content").alias("file")))
+        reason = F.when(F.col("file").isNotNull(), F.col("reject_reason")).alias("reject_reason")
+        number = (F.col("step") + F.lit(first)).cast("long").alias("number")
+        parsed.select("path", number, "at", F.col("file").alias("content"), reason, *EMAIL_COLUMNS).write.parquet(f"{run}/messages")
+        changes = self.spark.read.schema(_MESSAGES).parquet(f"{run}/messages")
+
+        # Every version with what it replaces and the number of the one that replaces it.
+        both = changes.select(*_FACTS).unionByName(stored.join(changes.select("path"), "path", "left_semi"))
+        both = both.select("path", "number", F.sha2("content", 256).alias("digest"), _is_email().alias("is_email"), *_PEOPLE)
+        in_order = Window.partitionBy("path").orderBy("number")
+        before = [F.lag(c).over(in_order).alias(f"old_{c}") for c in ("digest", "is_email")]
+        spans = materialize(both.select("*", *before, F.lead("number").over(in_order).alias("until")).drop("path"), f"{run}/spans")
+
+        new_names, users = self._move_names(spans, first, names, run)
+        counts = {r.number: r for r in _file_counts(spans.where(F.col("number") >= first)).collect()}
+        totals = [state.emails, state.rejects, state.users] if state else [0, 0, 0]
+        rows = []
+        for number, at in enumerate(times, first):
+            news = counts.get(number)
+            files = [news[c] if news else 0 for c in _COUNTS[:5]]
+            totals = [total + more for total, more in zip(totals, [*files[3:], users.get(number, 0)], strict=True)]
+            rows.append((number, at, *files[:3], *totals, None, None))
+        rows[-1] = (*rows[-1][:-2], f"{run}/messages" if counts else None, new_names)
+        self.spark.createDataFrame(rows, _STATES).coalesce(1).write.mode("append").parquet(f"{self.location}/states")
+
+    def _move_names(self, spans: DataFrame, first: int, names: dict[int, str], run: str) -> tuple[dict[int, str], dict[int, int]]:
+        """Add the names that new messages give and take back those of replaced ones.
+
+        Returns where the buckets are, and by how many addresses each change moved their number.
+        """
         user = ["email_address", "user_name", "is_employee"]
-        moves = given.select(*user, F.lit(1).alias("messages")).unionByName(taken.select(*user, F.lit(-1).alias("messages")))
-        moves = materialize(moves.groupBy(*user).agg(F.sum("messages").alias("messages")).where("messages != 0"), f"{run}/moves")
-        name_touched = self._touched(moves, "email_address")
-        old_names = self._read(names, _NAMES, name_touched)
-        new_names = old_names.unionByName(moves).groupBy(*user).agg(F.sum("messages").alias("messages")).where("messages > 0")
-
-        kept = old.join(changes.select("path"), "path", "left_anti").select(*columns)
-        new_places = self._rewrite(kept.unionByName(fresh), "path", f"{run}/messages", places, touched) if not changes.isEmpty() else places
-        new_name_places = self._rewrite(new_names, "email_address", f"{run}/names", names, name_touched) if name_touched else names
-
-        was, now = F.col("before").isNotNull(), F.col("content").isNotNull()
-        counts = changes.agg(
-            F.count_if(~was & now).alias("added"),
-            F.count_if(was & now & (F.col("before") != F.col("content"))).alias("changed"),
-            F.count_if(was & ~now).alias("removed"),
-            F.count_if(_is_email()).alias("emails"),
-            F.count_if(now & F.col("reject_reason").isNotNull()).alias("rejects"),
-        ).first()
-        gone = replaced.agg(F.count_if(_is_email()).alias("emails"), F.count_if(F.col("content").isNotNull() & F.col("reject_reason").isNotNull()).alias("rejects")).first()
-        users = [
-            self._read(where, _NAMES, name_touched).select("email_address").distinct().count() for where in (new_name_places, names)
-        ]
-        number, emails, rejects, all_users = (state.number + 1, state.emails, state.rejects, state.users) if state else (0, 0, 0, 0)
-        row = (
-            number, at, counts.added, counts.changed, counts.removed,
-            emails + counts.emails - gone.emails, rejects + counts.rejects - gone.rejects, all_users + users[0] - users[1],
-            new_places, new_name_places,
-        )
-        self.spark.createDataFrame([row], _STATES).coalesce(1).write.mode("append").parquet(f"{self.location}/states")
+
+        def given(messages: DataFrame, number: str, sign: int) -> DataFrame:
+            found = U.message_users(messages.select(F.col(number).alias("source_folder"), *_PEOPLE), self.domain)
+            return found.select(F.col("source_folder").alias("number"), *user, F.lit(sign).alias("messages"))
+
+        emails = spans.where("is_email")
+        moves = given(emails.where(F.col("number") >= first), "number", 1).unionByName(given(emails.where("until is not null"), "until", -1))
+        moves = materialize(moves.groupBy("number", *user).agg(F.sum("messages").alias("messages")).where("messages != 0"), f"{run}/moves")
+        touched = self._touched(moves, "email_address")
+        if not touched:
+            return names, {}
+        old = self._read(names, _NAMES, touched)
+        new = old.unionByName(moves.drop("number")).groupBy(*user).agg(F.sum("messages").alias("messages")).where("messages > 0")
+        places = self._rewrite(new, "email_address", f"{run}/names", names, touched)
+
+        steps = old.withColumn("number", F.lit(first - 1).cast("long")).unionByName(moves).groupBy("email_address", "number").agg(F.sum("messages").alias("messages"))
+        after = F.sum("messages").over(Window.partitionBy("email_address").orderBy("number"))
+        known = steps.select("number", "messages", after.alias("after")).where(F.col("number") >= first)
+        change = (F.col("after") > 0).cast("int") - (F.col("after") > F.col("messages")).cast("int")
+        return places, {r.number: r.users for r in known.groupBy("number").agg(F.sum(change).alias("users")).collect()}
 
 
 def apply_deliveries(tables: CurrentTables, tree: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Start from the files of ``tree`` if need be, then apply each delivery that is later than all before.
+    """Start from the files of ``tree`` if need be, then apply, in one pass, each delivery that is later than all before.
 
     ``deliveries`` has ``path, landed_at, content``. Returns one row for every
     delivery applied so far: ``landed_at``, the files added, changed and
@@ -164,7 +212,5 @@ def apply_deliveries(tables: CurrentTables, tree: DataFrame, deliveries: DataFra
         tables.apply(tree.select("path", F.lit(None).cast("timestamp").alias("at"), "content"))
     last = tables.states().agg(F.max("at").alias("at")).first().at
     later = deliveries.where(F.lit(True) if last is None else F.col("landed_at") > F.lit(last))
-    for row in later.select("landed_at").distinct().orderBy("landed_at").collect():
-        delivery = deliveries.where(F.col("landed_at") == F.lit(row.landed_at))
-        tables.apply(delivery.select("path", F.col("landed_at").alias("at"), "content"), row.landed_at)
+    tables.apply_each(later.select("path", F.col("landed_at").alias("at"), "content"))
     return tables.states().where("at is not null").select(F.col("at").alias("landed_at"), *_COUNTS)

@@ -118,3 +118,12 @@ def test_streamed_users_do_not_depend_on_batches_or_restarts(spark, scratch, see
         users = jobs.stream_upsert_users(spark, root, f"{scratch}/target")  # resumes each time
     seen = [(p, None, c) for p, _, c in start if c] + rows
     assert rows_of(users) == rebuilt(spark, present(seen))[2]
+
+
+def test_deliveries_rewrite_no_unchanged_messages(spark, scratch):
+    chance = random.Random(5)
+    tables = CurrentTables(spark, f"{scratch}/tables", buckets=3)
+    tree = spark.createDataFrame([(f"lee-a/inbox/{i}.", None, mail(chance)) for i in range(10)], FILES)
+    landed = [(f"lee-a/inbox/{i}.", START + dt.timedelta(days=i), mail(chance)) for i in range(3)]
+    assert apply_deliveries(tables, tree, spark.createDataFrame(landed, FILES).withColumnRenamed("at", "landed_at")).count() == 3
+    assert spark.read.parquet(f"{scratch}/tables/runs/*/messages").count() == 10 + 3
