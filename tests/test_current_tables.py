@@ -127,3 +127,17 @@ def test_deliveries_rewrite_no_unchanged_messages(spark, scratch):
     landed = [(f"lee-a/inbox/{i}.", START + dt.timedelta(days=i), mail(chance)) for i in range(3)]
     assert apply_deliveries(tables, tree, spark.createDataFrame(landed, FILES).withColumnRenamed("at", "landed_at")).count() == 3
     assert spark.read.parquet(f"{scratch}/tables/runs/*/messages").count() == 10 + 3
+
+
+def test_small_landed_files_update_the_users_once(spark, scratch):
+    chance = random.Random(6)
+    root, utc = f"{scratch}/delivery", pa.timestamp("us", tz="UTC")
+    os.makedirs(f"{root}/mail_landings.parquet")
+    tree = pa.schema([("path", pa.string()), ("modified", utc), ("length", pa.int64()), ("content", pa.binary())])
+    pq.write_table(pa.Table.from_pylist([{"path": "lee-a/inbox/1.", "modified": START, "length": 1, "content": mail(chance)}], tree), f"{root}/mail_files.parquet")
+    landed = pa.schema([("path", pa.string()), ("landed_at", utc), ("content", pa.binary())])
+    for i in range(3):
+        rows = [{"path": f"lee-a/inbox/{i}.", "landed_at": START, "content": mail(chance)}]
+        pq.write_table(pa.Table.from_pylist(rows, landed), f"{root}/mail_landings.parquet/{i}.parquet")
+    jobs.stream_upsert_users(spark, root, f"{scratch}/target")
+    assert CurrentTables(spark, f"{scratch}/target/out/tables").states().count() == 2  # the tree and one batch
