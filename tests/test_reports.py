@@ -159,3 +159,10 @@ def test_hops_and_communities(edges):
             votes[b][labels[a]] += len(found)
         labels = {a: min(v, key=lambda label: (-v[label], label)) for a, v in votes.items()}
     assert rows_of(G.label_propagation(edges, 3)) == in_order(labels.items())
+
+
+def test_words_are_counted_inside_their_message(spark):
+    texts = spark.createDataFrame([(1, ["b", "a", "b", "c", "b"]), (2, []), (3, ["a"])], "id long, terms array<string>")
+    assert rows_of(X.term_uses(texts)) == [(1, "a", 1), (1, "b", 3), (1, "c", 1), (3, "a", 1)]
+    counts = X.body_term_counts(table(spark, messages()))
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1  # no shuffle by message
