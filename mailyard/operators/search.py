@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.operators.common import side_by_side
-from mailyard.operators.terms import body_terms
+from mailyard.operators.terms import body_terms, term_uses
 
 
 def write_index(messages: DataFrame, path: str) -> None:
@@ -20,9 +20,8 @@ def write_index(messages: DataFrame, path: str) -> None:
     documents = messages.where("message_id is not null").select("message_id", "source_folder", "subject", terms.alias("terms"))
     documents.select("message_id", "source_folder", "subject", F.size("terms").alias("length")).write.parquet(f"{path}/documents")
     (
-        documents.select("message_id", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-        .groupBy("term", "message_id", "length")
-        .agg(F.count("*").alias("uses"))
+        term_uses(documents.select("message_id", F.size("terms").alias("length"), "terms"))
+        .select("term", "message_id", "length", "uses")
         .repartitionByRange("term", "message_id")
         .sortWithinPartitions("term", "message_id")
         .write.parquet(f"{path}/postings")
