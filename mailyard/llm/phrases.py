@@ -1,8 +1,9 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
 Prefix sums of a polynomial over word hashes give the fingerprint of every run
-of words at once. Fingerprints are counted first, as plain numbers. A longer
-run is counted only if each pair of neighbours in it is frequent, since it
+of words at once. Fingerprints are counted first, as plain numbers. Most are
+rare, so they travel packed, many to a row, and only frequent ones become rows
+of their own. A longer run is counted only if each pair of neighbours in it is frequent, since it
 cannot be more frequent than they are. In a last pass over the texts, every
 occurrence of a frequent fingerprint is compared, word by word, with the
 occurrence that stands for it, and only then written out as a phrase. So counts
@@ -30,6 +31,10 @@ from mailyard.llm.tokens import binary_array, byte_slices, joined_bytes
 from mailyard.session import materialize, run_dir
 
 MOST_BITS = 1 << 28
+#: Fingerprints that agree in so many first bits are counted together.
+FIRST_BITS = 10
+#: The phrases of a language are dealt over this many parts before the best of all are sorted.
+PARTS = 64
 UNKNOWN = "und"
 
 _BLANKS, _BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -105,8 +110,18 @@ def _marked(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
 
 
-def _counted(texts: DataFrame, sizes: range, pairs: Broadcast | None = None) -> DataFrame:
-    """``fingerprint, n`` of all runs of ``sizes`` words, if given only those whose neighbours all are ``pairs``."""
+def _packed(fingerprints: np.ndarray) -> pa.RecordBatch:
+    """``first, fingerprints, counts``: each fingerprint once, in one row with all that have the same first bits."""
+    found, n = np.unique(fingerprints, return_counts=True)
+    rest = np.uint64(64 - FIRST_BITS)
+    bounds = np.unique(np.append(np.searchsorted(found, np.arange(1 << FIRST_BITS, dtype=np.uint64) << rest), len(found)))
+    first = (found[bounds[:-1]] >> rest).astype(np.int32)
+    values = binary_array(found.view(np.uint8), bounds * 8), binary_array(n.astype(np.uint32).view(np.uint8), bounds * 4)
+    return pa.RecordBatch.from_arrays([pa.array(first), *values], ["first", "fingerprints", "counts"])
+
+
+def _counted(texts: DataFrame, sizes: range, least: int, pairs: Broadcast | None = None) -> DataFrame:
+    """``fingerprint, n`` of all runs of ``sizes`` words found ``least`` times or more, if given only those whose neighbours all are ``pairs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, langs, _ in _slices(batches):
@@ -117,10 +132,19 @@ def _counted(texts: DataFrame, sizes: range, pairs: Broadcast | None = None) ->
                 whole = words.piece[size - 1 :] == words.piece[: len(run)]
                 if pairs:
                     whole = whole & reduce(np.logical_and, [frequent[i : i + len(run)] for i in range(size - 1)])
-                found, n = np.unique(run[whole], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
+                yield _packed(run[whole])
 
-    return texts.mapInArrow(count, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
+    def add(rows: pa.Table) -> pa.Table:
+        found = np.frombuffer(b"".join(rows["fingerprints"].to_pylist()), np.uint64)
+        order = np.argsort(found)
+        found, n = found[order], np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32)[order]
+        starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+        total = np.add.reduceat(n, starts, dtype=np.int64)
+        often = total >= least
+        return pa.table({"fingerprint": found[starts][often].view(np.int64), "n": total[often]})
+
+    packed = texts.mapInArrow(count, "first int, fingerprints binary, counts binary")
+    return packed.groupBy("first").applyInArrow(add, "fingerprint long, n long")
 
 
 def _bits(frequent: DataFrame) -> np.ndarray:
@@ -128,9 +152,9 @@ def _bits(frequent: DataFrame) -> np.ndarray:
     size = min(MOST_BITS, max(1 << 16, 1 << (16 * frequent.count()).bit_length()))
     slot = F.col("fingerprint").bitwiseAND(F.lit(size - 1))
     marks = frequent.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(fingerprint & 63 as int))").alias("bit"))
-    found = marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(size // 64, np.int64)
-    bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
@@ -141,11 +165,11 @@ def phrase_counts(texts: DataFrame, most_words: int, least: int) -> DataFrame:
     words counts all words of its language.
     """
     spark, path = texts.sparkSession, run_dir(texts.sparkSession, "phrases")
-    short = materialize(_counted(texts, range(1, 3)).where(F.col("n") >= least), f"{path}/short")
+    short = materialize(_counted(texts, range(1, 3), least), f"{path}/short")
     pairs = spark.sparkContext.broadcast(_bits(short))
     frequent = short
     if most_words > 2:
-        long = _counted(texts, range(3, most_words + 1), pairs).where(F.col("n") >= least)
+        long = _counted(texts, range(3, most_words + 1), least, pairs)
         frequent = short.unionByName(materialize(long, f"{path}/long"))
     known = spark.sparkContext.broadcast(_bits(frequent))
 
@@ -218,11 +242,14 @@ def collocations(docs: DataFrame, most_words: int = 4, least: int = 30, containe
         .agg(F.max("a").alias("longer"))
     )
     covered = F.expr(f"coalesce(cast(longer as decimal(19)) * 100 >= cast(a as decimal(19)) * {int(contained)}, false)")
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    best_of_part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
     return (
         scored.join(inner, ["lang", "phrase"], "left")
         .where(~covered)
-        .withColumn("rank", F.row_number().over(best))
+        .withColumn("rank", F.row_number().over(best_of_part))
+        .where(F.col("rank") <= top)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
         .where(F.col("rank") <= top)
         .join(counts.where("words = 0").select("lang", "n"), "lang")
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

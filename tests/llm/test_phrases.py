@@ -70,6 +70,15 @@ def test_equal_fingerprints_do_not_mix(spark, rows, monkeypatch):
     assert found == brute_force(rows, 5, 80, 2000)
 
 
+def test_rare_phrases_share_rows(spark):
+    """Fifty thousand different words, made up for the test, are counted without a row for each."""
+    fingerprints = phrases._mixed(phrases.np.arange(50_000, dtype=phrases.np.uint64) % phrases.np.uint64(49_990))
+    packed = phrases._packed(fingerprints)
+    assert packed.num_rows <= 1 << phrases.FIRST_BITS
+    texts = spark.createDataFrame([("en", " ".join(f"w{i % 49_990}" for i in range(50_000)))], "lang string, text string")
+    assert [r.n for r in phrases._counted(texts, range(1, 2), 2).collect()] == [2] * 10
+
+
 def test_no_phrases(spark):
     empty = spark.createDataFrame([], "doc_id long, lang string, text string")
     assert phrases.collocations(empty).collect() == []
