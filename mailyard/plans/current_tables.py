@@ -35,6 +35,9 @@ _COUNTS = ["added", "changed", "removed", "emails", "rejects", "users"]
 _STATES = "number long, at timestamp, " + "".join(f"{c} long, " for c in _COUNTS) + "messages string, name_buckets map<int,string>"
 
 
+#: Versions of files are kept for good, the raw file and its parsed text, so they are packed tightly.
+_PACKED = {"compression": "zstd"}
+
 _PEOPLE = [column for role in U.ROLES for column in role]
 #: What must be known of a version when another replaces it.
 _FACTS = ["path", "number", "at", "content", "reject_reason", *_PEOPLE]
@@ -145,13 +148,13 @@ class CurrentTables:
         """Add ``path, at, content, step`` rows, one for a path and step, and one state for each step, which ``times`` lists."""
         state, run = self._state(), f"{self.location}/runs/{uuid.uuid4().hex}"
         first, names = (state.number + 1, state.name_buckets) if state else (0, {})
-        stored = materialize(self._last_versions(versions.select("path").distinct()), f"{run}/replaced") if state else self._log().select(*_FACTS)
+        stored = materialize(self._last_versions(versions.select("path").distinct()), f"{run}/replaced", **_PACKED) if state else self._log().select(*_FACTS)
         old = stored.select("path", F.struct("at", "content").alias("old"))
         newer = versions.join(old, "path", "left").where(F.col("old").isNull() | (F.struct("at", "content") > F.col("old"))) if state else versions
         parsed = M.parsed_messages(newer.select("path", "at", "step", F.coalesce("content", F.lit(b"")).alias("content"), F.col("content").alias("file")))
         reason = F.when(F.col("file").isNotNull(), F.col("reject_reason")).alias("reject_reason")
         number = (F.col("step") + F.lit(first)).cast("long").alias("number")
-        parsed.select("path", number, "at", F.col("file").alias("content"), reason, *EMAIL_COLUMNS).write.parquet(f"{run}/messages")
+        parsed.select("path", number, "at", F.col("file").alias("content"), reason, *EMAIL_COLUMNS).write.options(**_PACKED).parquet(f"{run}/messages")
         changes = self.spark.read.schema(_MESSAGES).parquet(f"{run}/messages")
 
         # Every version with what it replaces and the number of the one that replaces it.
@@ -159,7 +162,7 @@ class CurrentTables:
         both = both.select("path", "number", F.sha2("content", 256).alias("digest"), _is_email().alias("is_email"), *_PEOPLE)
         in_order = Window.partitionBy("path").orderBy("number")
         before = [F.lag(c).over(in_order).alias(f"old_{c}") for c in ("digest", "is_email")]
-        spans = materialize(both.select("*", *before, F.lead("number").over(in_order).alias("until")).drop("path"), f"{run}/spans")
+        spans = materialize(both.select("*", *before, F.lead("number").over(in_order).alias("until")).drop("path"), f"{run}/spans", **_PACKED)
 
         new_names, users = self._move_names(spans, first, names, run)
         counts = {r.number: r for r in _file_counts(spans.where(F.col("number") >= first)).collect()}

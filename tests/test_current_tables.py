@@ -141,3 +141,10 @@ def test_small_landed_files_update_the_users_once(spark, scratch):
         pq.write_table(pa.Table.from_pylist(rows, landed), f"{root}/mail_landings.parquet/{i}.parquet")
     jobs.stream_upsert_users(spark, root, f"{scratch}/target")
     assert CurrentTables(spark, f"{scratch}/target/out/tables").states().count() == 2  # the tree and one batch
+
+
+def test_versions_are_packed_tightly(spark, scratch):
+    """They stay for good. The mail is made up for the test."""
+    CurrentTables(spark, f"{scratch}/tables").apply(spark.createDataFrame([("lee-a/inbox/1.", START, bytearray(mail(random.Random(1))))], FILES))
+    written = [f"{folder}/{name}" for folder, _, names in os.walk(f"{scratch}/tables/runs") for name in names if name.endswith(".parquet") and folder.endswith("/messages")]
+    assert {pq.ParquetFile(path).metadata.row_group(0).column(0).compression for path in written} == {"ZSTD"}
