@@ -147,4 +147,5 @@ def test_versions_are_packed_tightly(spark, scratch):
     """They stay for good. The mail is made up for the test."""
     CurrentTables(spark, f"{scratch}/tables").apply(spark.createDataFrame([("lee-a/inbox/1.", START, bytearray(mail(random.Random(1))))], FILES))
     written = [f"{folder}/{name}" for folder, _, names in os.walk(f"{scratch}/tables/runs") for name in names if name.endswith(".parquet") and folder.endswith("/messages")]
-    assert {pq.ParquetFile(path).metadata.row_group(0).column(0).compression for path in written} == {"ZSTD"}
+    groups = [meta.row_group(i) for meta in map(pq.read_metadata, written) for i in range(meta.num_row_groups)]  # an empty file has none
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
