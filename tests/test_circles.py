@@ -62,6 +62,16 @@ def test_betweenness_from_some_addresses_is_close(spark):
     assert all(abs(found[v] - expected[v][1]) < 0.05 for v in found)
 
 
+def test_betweenness_from_random_pairs_is_within_the_tolerance(spark):
+    mail = graph(5, 12, 20) | {("p0", "q0"), ("q0", "q1"), ("q0", "q2"), ("q1", "q3"), ("q2", "q3")}  # far, and by two ways
+    found = {r.address: r for r in bridges.betweenness(edges(spark, mail), tolerance=0.05, exact_up_to=0, pairs=6000).collect()}
+    expected = exact_betweenness(mail)
+    assert found.keys() == expected.keys()
+    for address, (degree, share) in expected.items():
+        assert (found[address].degree, found[address].betweenness) == (degree, pytest.approx(share, abs=0.02))
+        assert degree > 1 or found[address].betweenness == 0
+
+
 def test_betweenness_of_two_or_no_addresses(spark):
     assert rows_of(bridges.betweenness(edges(spark, {("a", "b")}))) == [("a", 1, 0.0), ("b", 1, 0.0)]
     assert bridges.betweenness(edges(spark, set())).count() == 0
