@@ -719,7 +719,8 @@ def export_interchange_csv(spark: SparkSession, root: str) -> DataFrame:
     """
     work = run_dir(spark, "export_interchange_csv")
     ing = Ingest(spark, root)
-    emails = materialize(ing.emails, f"{work}/emails_source")
+    # The landing users are derived from what is written here, so the files are parsed once.
+    ing.emails = emails = materialize(ing.emails, f"{work}/emails_source")
     users = materialize(ing.landing_users.select("email_address", "user_name", "is_employee"), f"{work}/users_source")
     rows = {}
     for name, df, export in (("emails", emails, C.export_emails), ("users", users, C.export_users)):

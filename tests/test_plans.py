@@ -5,6 +5,7 @@ import pytest
 from conftest import mail_rows
 from golden import GOLDEN
 from mailyard.operators import messages as M
+from mailyard.plans import jobs
 from mailyard.sources.mailbox import current_files, scan_mailbox
 
 UTC = dt.timezone.utc
@@ -59,3 +60,18 @@ def test_newest_version_of_every_path(spark, broadcast_bytes):
     assert sorted((r.path, bytes(r.content)) for r in found) == [
         ("a/b/1", b"only"), ("a/b/2", b"new"), ("a/b/3", b"more"), ("a/b/4", b"same"), ("a/b/5", b"timed"), ("a/b/6", b"y"),
     ]
+
+
+def test_interchange_export_parses_the_files_once(spark, scratch, monkeypatch):
+    mail_rows(spark, GOLDEN).write.parquet(f"{scratch}/mail_files.parquet")
+    sources, write = [], jobs.materialize
+
+    def noted(df, path, **options):
+        sources.append(any("mail_files.parquet" in file for file in df.inputFiles()))
+        return write(df, path, **options)
+
+    monkeypatch.setattr(jobs, "materialize", noted)
+    rows = {r.table_name: r.rows for r in jobs.export_interchange_csv(spark, scratch).collect()}
+    assert sources == [True, False]
+    monkeypatch.undo()
+    assert rows == {"emails": jobs.emails_table(spark, scratch).count(), "users": jobs.message_users(spark, scratch).count()}
