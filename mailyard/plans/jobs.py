@@ -714,8 +714,8 @@ def export_mbox(spark: SparkSession, root: str) -> DataFrame:
 def export_interchange_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write emails and landing users as CSV; check that both load back unchanged.
 
-    The check is a multiset difference in both directions (``exceptAll``),
-    with empty strings compared as NULL.
+    The check counts the copies of every row on both sides, with empty strings
+    compared as NULL.
     """
     work = run_dir(spark, "export_interchange_csv")
     ing = Ingest(spark, root)
@@ -725,10 +725,9 @@ def export_interchange_csv(spark: SparkSession, root: str) -> DataFrame:
     rows = {}
     for name, df, export in (("emails", emails, C.export_emails), ("users", users, C.export_users)):
         back = export(df, f"{work}/{name}")
-        expected = df.select([F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
-        if not (expected.exceptAll(back).isEmpty() and back.exceptAll(expected).isEmpty()):
+        rows[name] = C.rows_loaded_back(df, back)
+        if rows[name] is None:
             raise RoundTripError(f"{name} did not load back unchanged")
-        rows[name] = back.count()
     return spark.createDataFrame(list(rows.items()), "table_name string, rows bigint")
 
 

@@ -10,6 +10,7 @@ files are read with ``multiLine``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailyard.schemas import EMAILS, USERS
 
@@ -50,3 +51,23 @@ def export_users(users: DataFrame, path: str) -> DataFrame:
     """Write landing users (three columns, repeats kept) and return what reads back."""
     write_csv(users.select(*USERS.fieldNames()), path)
     return read_csv(users.sparkSession, path, USERS)
+
+
+def rows_loaded_back(df: DataFrame, back: DataFrame) -> int | None:
+    """How many rows ``back`` has if they are the rows of ``df``, repeats included; None if any row differs.
+
+    Empty strings of ``df`` count as NULL, which is how they load. Both tables
+    are read once. Message bodies are compared by their SHA-256 digest, so that
+    they need not be shuffled.
+    """
+
+    def compared(rows: DataFrame, copies: int) -> DataFrame:
+        texts = {c: F.when(F.col(c) != "", F.col(c)) for c, t in rows.dtypes if t == "string"}
+        if "body" in texts:
+            texts["body"] = F.sha2(texts["body"], 256)
+        return rows.withColumns(texts).withColumn("_copies", F.lit(copies))
+
+    both = compared(df, -1).unionByName(compared(back, 1))
+    alike = both.groupBy(*df.columns).agg(F.sum("_copies").alias("_more"), F.count_if(F.col("_copies") > 0).alias("_loaded"))
+    found = alike.agg(F.count_if(F.col("_more") != 0).alias("differing"), F.coalesce(F.sum("_loaded"), F.lit(0)).alias("loaded")).first()
+    return None if found.differing else found.loaded

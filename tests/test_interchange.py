@@ -38,3 +38,23 @@ def test_users_round_trip_keeps_repeats(spark, scratch):
     users = spark.createDataFrame(rows, USERS)
     back = C.export_users(users, f"{scratch}/users")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_rows_are_compared_with_their_repeats_in_one_reading(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def table(*rows):
+        def counted(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        return spark.createDataFrame(rows, "path string, body string, flag boolean").mapInArrow(counted, "path string, body string, flag boolean")
+
+    # Made-up rows: a repeated one, an empty body and a row without values.
+    a, b, empty, null, none = ("a", "x", True), ("a", "y", True), ("b", "", None), ("b", None, None), (None, None, None)
+    assert C.rows_loaded_back(table(a, a, b, empty, none), table(b, a, null, a, none)) == 5
+    assert read.value == 10
+    for back in ([a, b], [a, a, a, b], [a, b, b], [a, a, ("a", "z", True)], []):
+        assert C.rows_loaded_back(table(a, a, b), table(*back)) is None
+    assert C.rows_loaded_back(table(), table()) == 0
