@@ -158,11 +158,16 @@ class CurrentTables:
         changes = self.spark.read.schema(_MESSAGES).parquet(f"{run}/messages")
 
         # Every version with what it replaces and the number of the one that replaces it.
-        both = changes.select(*_FACTS).unionByName(stored.join(changes.select("path"), "path", "left_semi"))
-        both = both.select("path", "number", F.sha2("content", 256).alias("digest"), _is_email().alias("is_email"), *_PEOPLE)
-        in_order = Window.partitionBy("path").orderBy("number")
-        before = [F.lag(c).over(in_order).alias(f"old_{c}") for c in ("digest", "is_email")]
-        spans = materialize(both.select("*", *before, F.lead("number").over(in_order).alias("until")).drop("path"), f"{run}/spans", **_PACKED)
+        facts = ["path", "number", F.sha2("content", 256).alias("digest"), _is_email().alias("is_email"), *_PEOPLE]
+        if state or len(times) > 1:
+            both = changes.select(*_FACTS).unionByName(stored.join(changes.select("path"), "path", "left_semi")).select(*facts)
+            in_order = Window.partitionBy("path").orderBy("number")
+            replaced = {"old_digest": F.lag("digest"), "old_is_email": F.lag("is_email"), "until": F.lead("number")}
+            paired = both.withColumns({name: other.over(in_order) for name, other in replaced.items()})
+        else:  # the first files replace nothing, so they need not be brought together by path
+            nothing = {"old_digest": "string", "old_is_email": "boolean", "until": "long"}
+            paired = changes.select(*facts).withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
+        spans = materialize(paired.drop("path"), f"{run}/spans", **_PACKED)
 
         new_names, users = self._move_names(spans, first, names, run)
         counts = {r.number: r for r in _file_counts(spans.where(F.col("number") >= first)).collect()}

@@ -10,7 +10,7 @@ import pytest
 
 from mailyard.operators import directory as U
 from mailyard.operators import messages as M
-from mailyard.plans import jobs
+from mailyard.plans import current_tables, jobs
 from mailyard.plans.current_tables import CurrentTables, apply_deliveries
 from made_up_mail import rows_of
 
@@ -149,3 +149,20 @@ def test_versions_are_packed_tightly(spark, scratch):
     written = [f"{folder}/{name}" for folder, _, names in os.walk(f"{scratch}/tables/runs") for name in names if name.endswith(".parquet") and folder.endswith("/messages")]
     groups = [meta.row_group(i) for meta in map(pq.read_metadata, written) for i in range(meta.num_row_groups)]  # an empty file has none
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
+def test_first_files_are_not_sorted_by_path_to_find_replaced_ones(spark, scratch, monkeypatch):
+    plans, write = [], current_tables.materialize
+
+    def noted(df, path, **options):
+        if path.endswith("/spans"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, path, **options)
+
+    monkeypatch.setattr(current_tables, "materialize", noted)
+    first, second = deliveries(7, 2)
+    tables = CurrentTables(spark, f"{scratch}/tables", buckets=3)
+    for rows in (first, second):
+        tables.apply(spark.createDataFrame(rows, FILES))
+    assert ["Window" in plan for plan in plans] == [False, True]
+    assert standing(tables) == rebuilt(spark, present(first + second))
