@@ -117,8 +117,9 @@ class CurrentTables:
     def _rewrite(self, df: DataFrame, key: str, path: str, places: dict[int, str], touched: set[int]) -> dict[int, str]:
         """Write the rows of ``touched`` buckets below ``path``; return where every bucket now is."""
         df.withColumn("bucket", self._bucket(key)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-        written = self.spark.read.schema("bucket int").parquet(path).distinct().collect()
-        return {b: p for b, p in places.items() if b not in touched} | {r.bucket: path for r in written}
+        files = self.spark.read.schema("bucket int").parquet(path).inputFiles()  # their folders tell the buckets, so no row is read
+        written = {int(file.split("/")[-2].removeprefix("bucket=")) for file in files}
+        return {b: p for b, p in places.items() if b not in touched} | dict.fromkeys(written, path)
 
     def apply(self, files: DataFrame, at: dt.datetime | None = None) -> None:
         """Bring the tables up to date with ``path, at, content`` rows; NULL content means that the file is gone.
@@ -195,8 +196,8 @@ class CurrentTables:
         emails = spans.where("is_email")
         moves = given(emails.where(F.col("number") >= first), "number", 1).unionByName(given(emails.where("until is not null"), "until", -1))
         moves = materialize(moves.groupBy("number", *user).agg(F.sum("messages").alias("messages")).where("messages != 0"), f"{run}/moves")
-        touched = self._touched(moves, "email_address")
-        if not touched:
+        touched = self._touched(moves, "email_address") if names else set()
+        if names and not touched:
             return names, {}
         old = self._read(names, _NAMES, touched)
         new = old.unionByName(moves.drop("number")).groupBy(*user).agg(F.sum("messages").alias("messages")).where("messages > 0")

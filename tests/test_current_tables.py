@@ -166,3 +166,21 @@ def test_first_files_are_not_sorted_by_path_to_find_replaced_ones(spark, scratch
         tables.apply(spark.createDataFrame(rows, FILES))
     assert ["Window" in plan for plan in plans] == [False, True]
     assert standing(tables) == rebuilt(spark, present(first + second))
+
+
+def test_buckets_of_names_are_found_without_reading_them(spark, scratch, monkeypatch):
+    names = spark.createDataFrame([(f"{name}@corp.example", name, True, 1) for name in ("ann", "bob", "cy", "dee")], current_tables._NAMES)
+    tables = CurrentTables(spark, f"{scratch}/tables", buckets=3)
+    monkeypatch.setattr(type(names), "collect", None)
+    places = tables._rewrite(names, "email_address", f"{scratch}/names", {}, set())
+    gone = tables._rewrite(names.limit(0), "email_address", f"{scratch}/none", places, set(places))
+    monkeypatch.undo()
+    assert rows_of(tables._read(places, current_tables._NAMES)) == rows_of(names)
+    assert gone == {}
+
+
+def test_tables_can_start_without_files(spark, scratch):
+    tables = CurrentTables(spark, f"{scratch}/tables", buckets=3)
+    for rows in ([], [("lee-a/inbox/1.", START, None)], [("lee-a/inbox/1.", START, mail(random.Random(8)))]):
+        tables.apply(spark.createDataFrame(rows, FILES))
+        assert standing(tables) == rebuilt(spark, present(rows))
